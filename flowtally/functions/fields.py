@@ -59,6 +59,18 @@ def strict_long(text: str | Column) -> Column:
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("long"))
 
 
+def record_fields(tokens: str | Column) -> dict[str, Column]:
+    """``phone``, ``up_flow``, ``down_flow`` and ``reason`` from a line's
+    token array; ``reason`` is null exactly when the record is valid."""
+    toks = _col(tokens)
+    return {
+        "phone": token(toks, PHONE_FIELD),
+        "up_flow": strict_long(token(toks, UP_FIELD)),
+        "down_flow": strict_long(token(toks, DOWN_FIELD)),
+        "reason": reject_reason(toks),
+    }
+
+
 def reject_reason(tokens: str | Column) -> Column:
     """Why a line with these tokens cannot be parsed, or null when it is valid."""
     toks = _col(tokens)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.fields import (
     DOWN_FIELD,
-    PHONE_FIELD,
     UP_FIELD,
     fail_when,
-    reject_reason,
+    record_fields,
     split_tokens,
     strict_long,
     token,
@@ -47,16 +46,26 @@ def cast_longs(df: DataFrame, line: str = "value") -> DataFrame:
 def label_lines(df: DataFrame, line: str = "value") -> DataFrame:
     """Add the parsed record (``phone``, ``up_flow``, ``down_flow``) and
     ``reason``: null for a valid line, else why it cannot be parsed
-    (``too_few_fields``, then ``bad_up_flow``, then ``bad_down_flow``)."""
-    toks = split_tokens(line)
-    return df.withColumns(
-        {
-            "phone": token(toks, PHONE_FIELD),
-            "up_flow": strict_long(token(toks, UP_FIELD)),
-            "down_flow": strict_long(token(toks, DOWN_FIELD)),
-            "reason": reject_reason(toks),
-        }
-    )
+    (``too_few_fields``, then ``bad_up_flow``, then ``bad_down_flow``).
+
+    All four come from one projection, where Spark splits each line once and
+    shares the token array between them."""
+    return df.withColumns(record_fields(split_tokens(line)))
+
+
+def labelled_once(df: DataFrame, line: str = "value", keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, line, phone, up_flow, down_flow, reason)`` with each line split
+    exactly once, even when the result is filtered.
+
+    A filter on derived columns is normally pushed below the projection that
+    derives them, with the expressions copied into the filter, so every line
+    would be split again for the filter. Emitting the parsed fields through a
+    one-row generator keeps the filter above them.
+    """
+    fields = record_fields(split_tokens(line))
+    projected = df.select(*keep, line, *[c.alias(n) for n, c in fields.items()])
+    pinned = F.struct(*[F.col(n) for n in fields])
+    return projected.select(*keep, line, F.inline(F.array(pinned)))
 
 
 def parse_flows(
@@ -72,21 +81,21 @@ def parse_flows(
     """
     if on_error not in ("fail", "drop"):
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
-    labelled = label_lines(df, line)
+    labelled = labelled_once(df, line, keep)
+    reason = F.col("reason")
     if on_error == "fail":
         message = F.concat(
-            F.lit("invalid traffic line ("), F.col("reason"), F.lit("): "),
-            F.substring(F.col(line), 1, 200),
+            F.lit("invalid traffic line ("), reason, F.lit("): "), F.substring(F.col(line), 1, 200)
         )
-        checked = labelled.where(fail_when(F.col("reason").isNotNull(), message))
+        checked = labelled.where(fail_when(reason.isNotNull(), message))
     else:
-        checked = labelled.where(F.col("reason").isNull())
+        checked = labelled.where(reason.isNull())
     return checked.select(*keep, *RECORD_COLUMNS)
 
 
 def reject_lines(df: DataFrame, line: str = "value", keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Invalid lines only: ``(*keep, line, reason)``."""
-    labelled = df.withColumn("reason", reject_reason(split_tokens(line)))
+    labelled = labelled_once(df, line, keep)
     return labelled.where(F.col("reason").isNotNull()).select(*keep, line, "reason")
 
 
@@ -98,7 +107,7 @@ def validate_flows(
     ``records`` is ``(*keep, phone, up_flow, down_flow)``; ``rejects`` is
     ``(*keep, line, reason)``. Together they hold every input line once.
     """
-    labelled = label_lines(df, line)
+    labelled = labelled_once(df, line, keep)
     valid = labelled.where(F.col("reason").isNull()).select(*keep, *RECORD_COLUMNS)
     rejects = labelled.where(F.col("reason").isNotNull()).select(*keep, line, "reason")
     return valid, rejects
