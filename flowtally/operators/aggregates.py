@@ -110,7 +110,9 @@ def hot_keys(df: DataFrame, key: str, one_in: int = 100, count_name: str = "n_li
     task), so no row is paired with another; the threshold is compared in
     exact integers."""
     counts = df.groupBy(key).agg(F.count(_one()).alias(count_name))
-    grand = df.agg(F.count(_one())).scalar()
+    # the grand total comes from the aggregated counts, so the subquery shares
+    # the counts' shuffle instead of scanning the input again
+    grand = counts.agg(F.sum(count_name)).scalar()
     return counts.where(F.col(count_name) * F.lit(one_in) >= grand).select(
         key, count_name, (F.col(count_name) / grand).cast("double").alias("share")
     )

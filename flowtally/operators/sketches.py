@@ -23,6 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.sources.storage import cut_lineage
+
 # Relative standard deviation of the HyperLogLog++ distinct count.
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most n / accuracy.
@@ -111,8 +113,10 @@ def heavy_hitters(
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInArrow(
         _heavy_hitter_task(key, counters), "key string, counter long, is_total boolean"
     )
+    # the single pass over the rows: at most counters + 1 rows per task are kept
+    summaries = cut_lineage(summaries)
     merged = summaries.groupBy("key", "is_total").agg(F.sum("counter").alias("counter"))
-    total = merged.where("is_total").agg(F.sum("counter")).scalar()
+    total = summaries.where("is_total").agg(F.sum("counter")).scalar()
     slack = total / F.lit(counters + 1)
     reported = merged.where(
         ~F.col("is_total") & (F.col("counter") + slack >= total / F.lit(one_in))
