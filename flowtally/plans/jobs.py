@@ -30,7 +30,7 @@ from flowtally.functions.areas import area_of_key
 from flowtally.operators.aggregates import totals_by_phone
 from flowtally.operators.areas import assign_area
 from flowtally.operators.ordering import record_order, spread_ties
-from flowtally.operators.parsing import first_invalid_line, label_lines, parse_flows
+from flowtally.operators.parsing import first_invalid_line, parse_flows, reject_lines
 from flowtally.operators.records import collapse_ties, format_lines, with_total
 from flowtally.sources.storage import (
     create_marker,
@@ -189,13 +189,11 @@ def stage_quarantine_sort(spark: SparkSession, source: str | DataFrame, dst: str
         raise FileExistsError(f"output already complete: {dst}")
     attempt = _attempt_id()
     base = f"{dst}/{ATTEMPTS}/{attempt}"
-    lines = as_lines(spark, source, offsets=True)
-    labelled = label_lines(lines)
-    quarantine = labelled.where(F.col("reason").isNotNull()).select(
-        *LINE_KEY, "value", "reason"
-    )
+    # quarantined lines need their byte offsets; the records pass does not,
+    # so it reads the files with Spark's splittable line reader alone
+    quarantine = reject_lines(as_lines(spark, source, offsets=True), keep=LINE_KEY)
     quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    records = labelled.where(F.col("reason").isNull()).select(*RECORD)
+    records = parse_flows(as_lines(spark, source), on_error="drop")
     write_lines(format_lines(sorted_records(records, "distinct")), f"{base}/records")
     return attempt
 
