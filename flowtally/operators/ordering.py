@@ -99,3 +99,31 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
+
+
+def sort_flows(
+    df: DataFrame, order: list[Column] | None = None, position: str | None = None
+) -> DataFrame:
+    """Records (with ``total_flow``) in report order, or ``order``.
+
+    Without ``position`` this is a plain parallel sort (range partitions,
+    each sorted). With ``position`` a 1-based column of that name is added;
+    repeated rows get consecutive positions.
+    """
+    keys = list(order or record_order())
+    if position is None:
+        return df.orderBy(*keys)
+    spread = spread_ties(df, "_tie")
+    out = with_position(spread, [*keys, F.col("_tie").asc()], name=position)
+    return out.drop("_tie")
+
+
+def sort_within_area(df: DataFrame, order: list[Column] | None = None, area: str = "area") -> DataFrame:
+    """Records ordered by ``area`` and, within an area, by report order.
+
+    Range partitioning on ``(area, order)`` spreads a large area over many
+    tasks; each task's rows are sorted, so part files written in name order
+    hold each area's rows in order.
+    """
+    keys = [F.col(area).asc(), *(order or record_order())]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)

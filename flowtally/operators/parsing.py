@@ -123,3 +123,20 @@ def first_invalid_line(df: DataFrame, line: str = "value") -> str | None:
     if not bad:
         return None
     return f"{bad[0]['reason']}: {bad[0][line]!r}"
+
+
+def count_outcomes(df: DataFrame, line: str = "value") -> DataFrame:
+    """One row reconciling a job's counters: ``input_rows``, ``rejected_rows``,
+    ``valid_rows`` and ``output_rows`` (distinct records among valid lines).
+
+    The distinct count is planned as an aggregation on the record first, so no
+    single task sees all records."""
+    labelled = label_lines(df, line)
+    valid = F.col("reason").isNull()
+    record = F.when(valid, F.struct(*RECORD_COLUMNS))
+    return labelled.agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(~valid).alias("rejected_rows"),
+        F.count_if(valid).alias("valid_rows"),
+        F.count_distinct(record).alias("output_rows"),
+    )

@@ -20,6 +20,7 @@ from flowtally.operators.aggregates import (
 from flowtally.operators.aggregates import top_phones as top_phones_op
 from flowtally.operators.areas import assign_area, join_dictionary, partition_by_area, with_prefix
 from flowtally.operators.ordering import record_order, spread_ties, top_n, with_position
+from flowtally.operators.ordering import sort_flows as sort_flows_op
 from flowtally.operators.records import collapse_ties, duplicate_counts, format_lines as format_op, with_total
 from flowtally.operators.sketches import approx_quantiles
 from flowtally.sources.tables import flow_records, prefix_areas
@@ -116,9 +117,8 @@ def flow_one_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Every record, repeats kept, heaviest first with a global position."""
-    records = with_total(spread_ties(flow_records(spark, folder)))
-    positioned = with_position(records, [*record_order(), F.col("_tie").asc()])
-    return positioned.select("pos", *RECORD, "total_flow")
+    records = with_total(flow_records(spark, folder))
+    return sort_flows_op(records, position="pos").select("pos", *RECORD, "total_flow")
 
 
 def totals_by_phone_query(spark: SparkSession, folder: str) -> DataFrame:

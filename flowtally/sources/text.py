@@ -228,6 +228,13 @@ def write_lines(
     writer.mode("errorifexists").format("text").save(path)
 
 
+def write_by_area(df: DataFrame, path: str, area: str = "area", lines_per_file: int = LINES_PER_FILE) -> None:
+    """Write each area's ``value`` lines under ``path/area=N``; fail if ``path``
+    exists. Order the DataFrame by ``(area, ...)`` first to get ordered files
+    per area."""
+    write_lines(df, path, lines_per_file=lines_per_file, partition_by=[area])
+
+
 def read_numbered_lines(
     spark: SparkSession, path: str, by: list[str] | None = None
 ) -> DataFrame:
