@@ -103,7 +103,7 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) over views named like the tables -----------------
+# --- expected-rows SQL (DuckDB) over views named like the tables -----------------
 
 LATE_FILES_SQL = r"""
 SELECT src_path, produced_date, file_mtime,

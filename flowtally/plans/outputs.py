@@ -93,7 +93,7 @@ def flow_sort_keep_all(spark: SparkSession, folder: str) -> DataFrame:
     return read_numbered_lines(spark, dst)
 
 
-# --- reference SQL (DuckDB) over views named like the tables -----------------
+# --- expected-rows SQL (DuckDB) over views named like the tables -----------------
 
 RECORD_LINE_SQL = "concat_ws(chr(9), phone, up_flow, down_flow, total_flow)"
 VALID_RECORDS_SQL = f"""

@@ -153,7 +153,7 @@ def approx_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) over views named like the tables -----------------
+# --- expected-rows SQL (DuckDB) over views named like the tables -----------------
 # Each constant states what the query of the same name returns; the tests run
 # it and compare the rows.
 
