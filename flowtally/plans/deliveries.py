@@ -85,7 +85,8 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
         .join(original_files, "original", "left")
         .join(same, "resend_path", "left")
     )
-    delay = (F.unix_micros(F.col("resend_mtime").cast("timestamp")) - F.unix_micros(F.col("original_mtime").cast("timestamp"))) / F.lit(3_600_000_000)
+    # landing times carry no time zone, so their difference needs none either
+    delay = F.timestamp_diff("MICROSECOND", F.col("original_mtime"), F.col("resend_mtime")) / F.lit(3_600_000_000)
     same_lines = (
         F.col("n_lines").isNotNull()
         & (F.coalesce(F.col("n_same"), F.lit(0)) == F.col("n_lines"))
