@@ -49,17 +49,25 @@ SNAPSHOTS = "snapshots"
 SEEN_RECORDS = "records"
 
 
-def landing_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_lines(
+    spark: SparkSession,
+    landing: str,
+    max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """Streaming lines of the files landing under ``landing``:
     ``src_path, line_offset, file_mtime, value``.
 
     Each file is read whole in one batch, so a file never splits across
-    batches and every line keeps its byte offset.
+    batches and every line keeps its byte offset. ``options`` go to Spark's
+    file source, e.g. ``{"maxFileAge": "30d"}`` when files may land with
+    modification times older than a week before the newest file.
     """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
+        .options(**(options or {}))
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
