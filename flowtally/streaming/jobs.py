@@ -9,10 +9,11 @@ still counts exactly once.
 Published outputs never delete anything:
 
 * Running totals (per phone, per area, whole input) come from Spark's state
-  store in update mode. Each batch appends the keys it changed, tagged with
-  its ``batch_id``, to a parquet changelog; ``latest_rows`` reads the newest
-  row per key. A batch replayed after a crash appends identical rows again,
-  which the reader tolerates.
+  store in update mode. Each batch appends the keys it changed to a parquet
+  changelog partitioned by ``batch_id``; ``latest_rows`` reads the newest row
+  per key. A batch replayed after a crash appends identical rows again,
+  which the reader tolerates. ``compact_changelog`` folds the log into a
+  snapshot that later reads start from, so reads do not grow with history.
 * Record and quarantine outputs use Spark's parquet file sink, whose commit
   log makes appends exactly-once.
 * The ordered record list is republished after each batch as a new snapshot
@@ -46,6 +47,7 @@ from flowtally.sources.text import (
 RECORD = ["phone", "up_flow", "down_flow"]
 LINE_KEY = ["src_path", "line_offset"]
 SNAPSHOTS = "snapshots"
+COMPACTED = "_compacted"
 SEEN_RECORDS = "records"
 
 
@@ -83,18 +85,58 @@ def _start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 def _changelog_writer(output: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(output)
 
     return publish
 
 
+def _newest(log: DataFrame, key: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in (*key, "batch_id")]
+    latest = log.groupBy(*key).agg(
+        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v")
+    )
+    return latest.select(*key, *[F.col("_v")[c].alias(c) for c in (*values, "batch_id")])
+
+
+def latest_compaction(spark: SparkSession, output: str) -> tuple[str, int] | None:
+    """Folder and last batch of the newest complete compaction of a changelog."""
+    base = f"{output}/{COMPACTED}"
+    for name in sorted(list_names(spark, base), reverse=True):
+        if path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            return f"{base}/{name}", int(name.split("-")[0])
+    return None
+
+
 def latest_rows(spark: SparkSession, output: str, key: list[str]) -> DataFrame:
     """The newest published row per key of a changelog written by a totals
-    stream (an empty key list means one row overall)."""
+    stream (an empty key list means one row overall).
+
+    Reads the newest compaction, if any, plus only the batch folders after it
+    (partition pruning on ``batch_id``)."""
     log = spark.read.parquet(output)
-    values = [c for c in log.columns if c not in (*key, "batch_id")]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*key, *[F.col("_v")[c].alias(c) for c in values])
+    compacted = latest_compaction(spark, output)
+    if compacted is not None:
+        folder, upto = compacted
+        log = spark.read.parquet(folder).unionByName(log.where(F.col("batch_id") > upto))
+    return _newest(log, key).drop("batch_id")
+
+
+def compact_changelog(spark: SparkSession, output: str, key: list[str]) -> str:
+    """Write the newest row per key, up to the last published batch, into a new
+    hidden folder ``output/_compacted/<batch>-<id>`` that later reads start
+    from. Older batch folders stay in place for the owner to expire."""
+    log = spark.read.parquet(output)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        raise FileNotFoundError(f"nothing published yet under {output}")
+    compacted = latest_compaction(spark, output)
+    if compacted is not None:
+        folder, done = compacted
+        log = spark.read.parquet(folder).unionByName(log.where(F.col("batch_id") > done))
+    target = f"{output}/{COMPACTED}/{upto:012d}-{uuid.uuid4().hex[:12]}"
+    _newest(log.where(F.col("batch_id") <= upto), key).write.mode("errorifexists").parquet(target)
+    return target
 
 
 def _running_totals(records: DataFrame, key: list[str]) -> DataFrame:

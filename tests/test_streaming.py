@@ -99,3 +99,20 @@ def test_sorted_records_stream_republishes(spark, tmp_path, paths):
         "15000000005\t3\t4\t7",
         "13600000001\t1\t2\t3",
     ]
+
+
+def test_compaction_keeps_the_newest_rows(spark, tmp_path, paths):
+    chk, out = paths
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    deliver(landing, FIRST, 1_700_000_000)
+    S.phone_totals_stream(spark, landing, chk, out).awaitTermination()
+    folder = S.compact_changelog(spark, out, ["phone"])
+    assert os.path.basename(os.path.dirname(folder)) == "_compacted"
+    deliver(landing, SECOND, 1_700_000_100)
+    S.phone_totals_stream(spark, landing, chk, out).awaitTermination()
+    got = {r.phone: (r.n_lines, r.total_flow) for r in S.latest_rows(spark, out, ["phone"]).collect()}
+    assert got == {"13600000001": (4, 19), "13700000002": (1, 30), "15000000005": (1, 7)}
+    S.compact_changelog(spark, out, ["phone"])
+    again = {r.phone: (r.n_lines, r.total_flow) for r in S.latest_rows(spark, out, ["phone"]).collect()}
+    assert again == got
