@@ -21,6 +21,8 @@ from flowtally.functions.fields import (
 )
 
 RECORD_COLUMNS = ("phone", "up_flow", "down_flow")
+# Start of the error raised by strict parsing.
+INVALID_LINE_MESSAGE = "invalid traffic line"
 
 
 def split_fields(df: DataFrame, line: str = "value", out: str = "fields") -> DataFrame:
@@ -85,7 +87,7 @@ def parse_flows(
     reason = F.col("reason")
     if on_error == "fail":
         message = F.concat(
-            F.lit("invalid traffic line ("), reason, F.lit("): "), F.substring(F.col(line), 1, 200)
+            F.lit(INVALID_LINE_MESSAGE + " ("), reason, F.lit("): "), F.substring(F.col(line), 1, 200)
         )
         checked = labelled.where(fail_when(reason.isNotNull(), message))
     else:

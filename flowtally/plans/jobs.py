@@ -30,13 +30,16 @@ from flowtally.functions.areas import area_of_key
 from flowtally.operators.aggregates import totals_by_phone
 from flowtally.operators.areas import assign_area
 from flowtally.operators.ordering import record_order, spread_ties
-from flowtally.operators.parsing import first_invalid_line, parse_flows, reject_lines
+from flowtally.operators.parsing import INVALID_LINE_MESSAGE, parse_flows, reject_lines
 from flowtally.operators.records import collapse_ties, format_lines, with_total
 from flowtally.sources.storage import (
     create_marker,
     path_exists,
+    publish_folder,
     read_marker,
+    remove_own_folder,
     require_absent,
+    staging_folder,
 )
 from flowtally.sources.text import read_lines, read_lines_with_offsets, write_lines
 
@@ -58,10 +61,20 @@ def as_lines(spark: SparkSession, source: str | DataFrame, offsets: bool = False
     return read_lines_with_offsets(spark, source) if offsets else read_lines(spark, source)
 
 
-def _ensure_valid(lines: DataFrame) -> None:
-    bad = first_invalid_line(lines)
-    if bad is not None:
-        raise InvalidLineError(f"invalid traffic line, nothing written ({bad})")
+def _write_all_or_nothing(spark: SparkSession, out: DataFrame, dst: str, single_file: bool) -> None:
+    """Write ``out`` to a staging folder this run creates, then publish it as
+    ``dst``. If any line is invalid the strict filter stops the write; the
+    run then removes its own staging folder and ``dst`` never appears."""
+    staging = staging_folder(spark, dst)
+    try:
+        write_lines(out, staging, single_file=single_file)
+    except Exception as exc:
+        remove_own_folder(spark, staging)
+        if INVALID_LINE_MESSAGE in str(exc):
+            detail = str(exc).split(INVALID_LINE_MESSAGE, 1)[1].split("\n", 1)[0]
+            raise InvalidLineError(f"invalid traffic line, nothing written{detail}") from exc
+        raise
+    publish_folder(spark, staging, dst)
 
 
 def sorted_records(records: DataFrame, ties: str = "distinct") -> DataFrame:
@@ -83,19 +96,20 @@ def flow_sort(
     """The sort job: parse every line, total it, collapse ties and write the
     records heaviest first as text.
 
-    ``on_error="fail"`` checks every line before anything is written and
-    raises ``InvalidLineError`` on the first invalid one, leaving no output;
+    ``on_error="fail"`` raises ``InvalidLineError`` on the first invalid line
+    and leaves no output (the run writes to its own staging folder and
+    publishes it only when every line parsed);
     ``"drop"`` skips invalid lines. ``ties``: ``distinct`` (equal records
     become one line), ``one_per_key`` (one line per total) or ``keep_all``.
     ``single_file`` writes one ordered file.
     """
-    spark_lines = as_lines(spark, source)
     require_absent(spark, dst)
-    if on_error == "fail":
-        _ensure_valid(spark_lines)
-    records = parse_flows(spark_lines, on_error=on_error)
+    records = parse_flows(as_lines(spark, source), on_error=on_error)
     out = format_lines(sorted_records(records, ties))
-    write_lines(out, dst, single_file=single_file)
+    if on_error == "fail":
+        _write_all_or_nothing(spark, out, dst, single_file)
+    else:
+        write_lines(out, dst, single_file=single_file)
 
 
 def area_sort(spark: SparkSession, source: str | DataFrame, dst: str) -> None:

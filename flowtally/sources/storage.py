@@ -103,3 +103,29 @@ def require_absent(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` when something already exists at ``path``."""
     if path_exists(spark, path):
         raise FileExistsError(f"output path already exists: {path}")
+
+
+def staging_folder(spark: SparkSession, dst: str) -> str:
+    """A new hidden sibling of ``dst`` for writing output before publishing it.
+
+    Spark's readers skip names starting with a dot, so a staging folder left
+    by a crashed driver is never read as data."""
+    _, hpath = _fs_and_path(spark, dst)
+    parent = hpath.getParent()
+    name = f".{hpath.getName()}-staging-{uuid.uuid4().hex[:12]}"
+    return str(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent, name))
+
+
+def publish_folder(spark: SparkSession, staging: str, dst: str) -> None:
+    """Rename a fully written staging folder to ``dst``; fail if ``dst`` exists."""
+    fs, src = _fs_and_path(spark, staging)
+    _, target = _fs_and_path(spark, dst)
+    if fs.exists(target) or not fs.rename(src, target):
+        raise FileExistsError(f"could not publish {staging} as {dst}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a staging folder that this run created and that failed."""
+    fs, hpath = _fs_and_path(spark, folder)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -51,9 +51,11 @@ def test_strict_sort_writes_ordered_distinct_records(spark, tmp_path):
 def test_strict_sort_fails_before_writing(spark, tmp_path):
     src = landing(tmp_path, {"d1/a.txt": GOOD_FILE, "d2/b.txt": BAD_FILE})
     dst = str(tmp_path / "out")
-    with pytest.raises(jobs.InvalidLineError):
+    with pytest.raises(jobs.InvalidLineError) as err:
         jobs.flow_sort(spark, src, dst)
+    assert "bad_up_flow" in str(err.value) or "too_few_fields" in str(err.value)
     assert not os.path.exists(dst)
+    assert sorted(os.listdir(tmp_path)) == ["landing"]
 
 
 def test_jobs_refuse_an_existing_output(spark, tmp_path):
