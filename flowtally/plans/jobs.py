@@ -72,6 +72,7 @@ def _write_all_or_nothing(spark: SparkSession, out: DataFrame, dst: str, single_
         remove_own_folder(spark, staging)
         if INVALID_LINE_MESSAGE in str(exc):
             detail = str(exc).split(INVALID_LINE_MESSAGE, 1)[1].split("\n", 1)[0]
+            detail = detail.split(" SQLSTATE", 1)[0]
             raise InvalidLineError(f"invalid traffic line, nothing written{detail}") from exc
         raise
     publish_folder(spark, staging, dst)
