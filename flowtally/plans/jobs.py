@@ -34,6 +34,7 @@ from flowtally.operators.parsing import INVALID_LINE_MESSAGE, parse_flows, rejec
 from flowtally.operators.records import collapse_ties, format_lines, with_total
 from flowtally.sources.storage import (
     create_marker,
+    cut_lineage,
     path_exists,
     publish_folder,
     read_marker,
@@ -136,14 +137,20 @@ def phone_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def flow_count(spark: SparkSession, source: str | DataFrame, dst: str) -> DataFrame:
+def flow_count(
+    spark: SparkSession, source: str | DataFrame, dst: str, keep_result: bool = False
+) -> DataFrame:
     """Total traffic per phone over all valid lines, one text line per phone.
 
-    Returns the per-phone totals (with ``n_lines`` and the written ``value``)
-    as a DataFrame over the same input.
+    Returns the per-phone totals (with ``n_lines`` and the written ``value``).
+    With ``keep_result`` the totals are materialised once on shared storage,
+    so writing them and using the returned DataFrame read the input once;
+    otherwise the returned DataFrame recomputes them when used.
     """
     require_absent(spark, dst)
     totals = format_lines(phone_totals(as_lines(spark, source)))
+    if keep_result:
+        totals = cut_lineage(totals)
     write_lines(totals, dst)
     return totals
 

@@ -58,7 +58,7 @@ def area_sort_job(spark: SparkSession, folder: str) -> DataFrame:
 def flow_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-phone totals over all valid lines, written one line per phone."""
     dst = fresh_folder(spark, "flow-count")
-    totals = jobs.flow_count(spark, flow_lines(spark, folder), dst)
+    totals = jobs.flow_count(spark, flow_lines(spark, folder), dst, keep_result=True)
     return totals.select("phone", "up_flow", "down_flow", "total_flow", "n_lines", "value")
 
 
