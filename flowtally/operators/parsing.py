@@ -87,7 +87,7 @@ def parse_flows(
     reason = F.col("reason")
     if on_error == "fail":
         message = F.concat(
-            F.lit(INVALID_LINE_MESSAGE + " ("), reason, F.lit("): "), F.substring(F.col(line), 1, 200)
+            F.lit(INVALID_LINE_MESSAGE + " ("), reason, F.lit("): "), F.col(line)
         )
         checked = labelled.where(fail_when(reason.isNotNull(), message))
     else:
