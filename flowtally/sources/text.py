@@ -37,6 +37,8 @@ COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 LINES_PER_FILE = 1_000_000
 # Largest per-file table that read_numbered_lines broadcasts to its lines.
 MAX_BROADCAST_FILES = 200_000
+# Largest file (stored bytes) that read_lines_with_offsets reads whole in one task.
+MAX_WHOLE_FILE_BYTES = 1 << 30
 
 _BOM = b"\xef\xbb\xbf"
 
@@ -184,13 +186,31 @@ def whole_file_columns() -> list[Column]:
     ]
 
 
-def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
+def read_lines_with_offsets(
+    spark: SparkSession, path: str, max_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
     """Like ``read_lines`` plus ``line_offset``, the byte offset of each line's
     start in its (decompressed) file.
 
+    Each file is read whole by one task, so files larger than
+    ``max_file_bytes`` are refused up front (a metadata-only scan of file
+    sizes); such files belong to ``read_lines``, which splits them.
+
     Columns: ``src_path``, ``line_offset``, ``file_mtime``, ``value``.
     """
     root = qualified_root(spark, path)
+    largest = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .agg(F.max("length"))
+        .first()[0]
+    )
+    if largest is not None and largest > max_file_bytes:
+        raise ValueError(
+            f"a file under {path} has {largest} bytes, more than {max_file_bytes} that one task "
+            "reads whole for byte offsets; read it with read_lines, which splits files"
+        )
     whole = (
         spark.read.format("text")
         .option("wholetext", "true")

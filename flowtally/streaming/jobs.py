@@ -61,7 +61,8 @@ def landing_lines(
     ``src_path, line_offset, file_mtime, value``.
 
     Each file is read whole in one batch, so a file never splits across
-    batches and every line keeps its byte offset. ``options`` go to Spark's
+    batches and every line keeps its byte offset; landing files must each fit
+    in one task (usage files are a few thousand lines). ``options`` go to Spark's
     file source, e.g. ``{"maxFileAge": "30d"}`` when files may land with
     modification times older than a week before the newest file.
     """

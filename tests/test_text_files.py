@@ -128,3 +128,9 @@ def test_partitioned_output_numbers_lines_per_folder(spark, tmp_path):
         rows = back.where(F.col("area") == area).orderBy("pos").collect()
         assert [r.pos for r in rows] == list(range(1, 101))
         assert [r.value for r in rows] == sorted(r.value for r in rows)
+
+
+def test_offsets_reader_refuses_files_too_big_for_one_task(spark, tree):
+    with pytest.raises(ValueError) as err:
+        read_lines_with_offsets(spark, tree, max_file_bytes=8)
+    assert "read_lines" in str(err.value)
