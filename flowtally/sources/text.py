@@ -267,6 +267,11 @@ def read_numbered_lines(
     """
     by = list(by or [])
     whole = spark.read.format("text").option("wholetext", "true").load(path)
+    missing = [c for c in by if c not in whole.columns]
+    if missing:
+        # no rows were written, so there are no key folders to read keys from
+        keys = ", ".join(f"{c} int" for c in by)
+        return spark.createDataFrame([], f"{keys}, pos long, value string")
     pieces = F.split(F.col("value"), "\n")
     files = whole.select(
         *by,

@@ -134,3 +134,10 @@ def test_offsets_reader_refuses_files_too_big_for_one_task(spark, tree):
     with pytest.raises(ValueError) as err:
         read_lines_with_offsets(spark, tree, max_file_bytes=8)
     assert "read_lines" in str(err.value)
+
+
+def test_empty_partitioned_output_reads_back_empty(spark, tmp_path):
+    empty = spark.createDataFrame([], "area int, value string")
+    write_lines(empty, str(tmp_path / "none"), partition_by=["area"])
+    back = read_numbered_lines(spark, str(tmp_path / "none"), by=["area"])
+    assert back.columns == ["area", "pos", "value"] and back.count() == 0
