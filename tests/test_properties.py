@@ -60,3 +60,39 @@ def test_areas_cover_the_input_disjointly(spark, rows):
     counts = {r.area: r["count"] for r in df.groupBy("area").count().collect()}
     assert set(counts) <= {0, 1, 2, 3, 4}
     assert sum(counts.values()) == len(rows)
+
+
+# Made-up file contents: random lines, each ended by LF, CRLF or CR, with an
+# optional byte-order mark and an optional missing final line ending.
+line_text = st.text(
+    alphabet=st.characters(blacklist_characters="\r\n", blacklist_categories=("Cs",)), max_size=8
+)
+endings = st.sampled_from(["\n", "\r\n", "\r"])
+files = st.lists(st.tuples(line_text, endings), min_size=1, max_size=12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(content=files, bom=st.booleans(), final=st.booleans())
+def test_offset_reader_matches_spark_line_reader(spark, tmp_path_factory, content, bom, final):
+    from hypothesis import assume
+
+    from flowtally.sources.text import read_lines, read_lines_with_offsets
+
+    # a CR ending followed by an empty line ending in LF would read as one CRLF
+    assume(not any(e == "\r" and nt == "" and ne == "\n" for (_, e), (nt, ne) in zip(content, content[1:])))
+    root = tmp_path_factory.mktemp("lines")
+    body = b"".join(t.encode("utf-8") + e.encode() for t, e in content)
+    if not final and content[-1][0]:
+        body = body[: -len(content[-1][1])]
+    data = (b"\xef\xbb\xbf" if bom else b"") + body
+    (root / "f.txt").write_bytes(data)
+    with_offsets = read_lines_with_offsets(spark, str(root)).collect()
+    plain = read_lines(spark, str(root)).collect()
+    assert sorted(r.value for r in with_offsets) == sorted(r.value for r in plain)
+    expected, pos = [], 0
+    for i, (text, ending) in enumerate(content):
+        expected.append((pos, text))
+        pos += len(text.encode("utf-8")) + len(ending.encode())
+        if bom and i == 0:
+            pos += 3
+    assert sorted((r.line_offset, r.value) for r in with_offsets) == expected
