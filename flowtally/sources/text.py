@@ -238,7 +238,6 @@ def write_lines(
     require_absent(spark, path)
     cols = ["value", *(partition_by or [])]
     out = df.select(*cols)
-    writer = None
     if single_file:
         writer = out.coalesce(1).write
     else:
