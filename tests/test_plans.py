@@ -70,3 +70,23 @@ def test_scan_reads_only_the_needed_columns(spark, sf0001):
 
 def test_dictionary_is_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in plan_text(R.area_lookup_table(spark, sf0001))
+
+
+def _exchanges(text: str) -> tuple[int, int]:
+    return text.count("Exchange hashpartitioning"), text.count("Exchange rangepartitioning")
+
+
+def test_sort_job_shuffles_once_for_distinct_and_once_for_order(spark, sf0001):
+    from flowtally.operators.records import format_lines
+    from flowtally.plans.jobs import sorted_records
+
+    records = parse_flows(flow_lines(spark, sf0001), on_error="drop")
+    assert _exchanges(plan_text(format_lines(sorted_records(records, "distinct")))) == (1, 1)
+    assert _exchanges(plan_text(format_lines(sorted_records(records, "keep_all")))) == (0, 1)
+
+
+def test_per_phone_totals_shuffle_once(spark, sf0001):
+    from flowtally.plans.jobs import phone_totals
+
+    text = plan_text(phone_totals(flow_lines(spark, sf0001)))
+    assert _exchanges(text) == (1, 0) and "partial_sum" in text
