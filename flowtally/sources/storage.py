@@ -7,6 +7,7 @@ loss of an executor. Nothing here uses a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Also registers it with the SparkContext so that ``DataFrame.checkpoint``
-    writes there. Raises when the session names no such folder.
+    writes there. When the session names no folder, a local-mode session
+    (one machine, whose disk is the only storage) gets a new folder of its
+    own; a cluster session raises, since executors need shared storage.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     sc = spark.sparkContext
@@ -26,9 +29,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder on shared storage"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder on shared storage"
+            )
+        root = tempfile.mkdtemp(prefix="flowtally-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
