@@ -33,8 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder on shared storage"
             )
-        root = tempfile.mkdtemp(prefix="flowtally-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="flowtally-"))
+        return sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

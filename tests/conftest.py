@@ -29,9 +29,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         # tests only: a scratch folder stands in for the cluster's shared one
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
 
 
