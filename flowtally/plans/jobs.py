@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.areas import area_of_key
 from flowtally.operators.aggregates import totals_by_phone
 from flowtally.operators.areas import assign_area
-from flowtally.operators.ordering import record_order, spread_ties
+from flowtally.operators.ordering import record_order, sort_within_area, spread_ties
 from flowtally.operators.parsing import INVALID_LINE_MESSAGE, parse_flows, reject_lines
 from flowtally.operators.records import collapse_ties, format_lines, with_total
 from flowtally.sources.storage import (
@@ -124,8 +124,7 @@ def area_sort(spark: SparkSession, source: str | DataFrame, dst: str) -> None:
     require_absent(spark, dst)
     records = parse_flows(as_lines(spark, source), on_error="drop")
     routed = assign_area(with_total(records.distinct()))
-    ordered = routed.orderBy(*record_order(["area"]))
-    write_lines(format_lines(ordered), dst, partition_by=["area"])
+    write_lines(format_lines(sort_within_area(routed)), dst, partition_by=["area"])
 
 
 def phone_totals(lines: DataFrame) -> DataFrame:
