@@ -51,8 +51,8 @@ def with_position(
     position ``name``, counted per ``within`` group (over everything if None).
 
     ``within`` must have few distinct values (areas, say): one small row per
-    partition and group is collected into the offset table. The result is
-    returned in sorted order.
+    partition and group goes into the broadcast offset table. Rows keep the
+    sorted partitions' order.
     """
     within = list(within or [])
     keys = [*(F.col(c).asc() for c in within), *order]
@@ -73,10 +73,10 @@ def with_position(
     ).select("_part", *within, "_before", "_first")
     # one row per (partition, group): bounded by partitions x groups
     positioned = indexed.join(F.broadcast(offsets), ["_part", *within])
-    out_cols = [c for c in df.columns]
+    # the broadcast join streams the sorted partitions in order, so no re-sort
     return positioned.select(
-        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias(name), *out_cols
-    ).sortWithinPartitions(*keys)
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias(name), *df.columns
+    )
 
 
 def top_n(df: DataFrame, n: int, order: list[Column], name: str = "pos") -> DataFrame:
