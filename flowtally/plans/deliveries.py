@@ -16,6 +16,8 @@ from flowtally.sources.tables import flow_lines
 PRODUCED_DAY = r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 # A second delivery: "-resend" right before the file extension.
 RESEND_SUFFIX = r"-resend(\.[^./]*)?$"
+# The delivery edge: the folder right below the dt= folder, e.g. edge07.
+EDGE = r"/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/([^/]+)/"
 # Largest number of resent files whose names are broadcast to pick their originals.
 MAX_BROADCAST_RESENDS = 1_000_000
 
@@ -104,6 +106,32 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_lines_by_edge(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery edge and produced day: files, lines, lines in files that
+    landed a day or more late, lines in resent copies, and the most days late.
+
+    Lines are first counted per file (one row per file leaves each task),
+    then files are summed per edge and day."""
+    files = file_summary(flow_lines(spark, folder))
+    day = F.regexp_extract("src_path", PRODUCED_DAY, 1)
+    produced = F.when(day != "", F.to_date(day))
+    edge = F.regexp_extract("src_path", EDGE, 1)
+    per_file = files.select(
+        F.when(edge != "", edge).alias("edge"),
+        produced.alias("produced_date"),
+        "n_lines",
+        F.datediff(F.to_date("file_mtime"), produced).alias("days_late"),
+        F.col("src_path").rlike(RESEND_SUFFIX).alias("resent"),
+    )
+    return per_file.groupBy("edge", "produced_date").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum(F.when(F.col("days_late") >= 1, F.col("n_lines")).otherwise(F.lit(0))).alias("late_lines"),
+        F.sum(F.when(F.col("resent"), F.col("n_lines")).otherwise(F.lit(0))).alias("resent_lines"),
+        F.max("days_late").alias("max_days_late"),
+    )
+
+
 # --- expected-rows SQL (DuckDB) over views named like the tables -----------------
 
 LATE_FILES_SQL = r"""
@@ -135,3 +163,19 @@ SELECT rf.original AS src_path, rf.resend_path, of.original_mtime, rf.resend_mti
        (of.n_lines IS NOT NULL AND coalesce(s.n_same, 0) = of.n_lines AND rf.n_resend_lines = of.n_lines) AS same_lines
 FROM rf LEFT JOIN of USING (original) LEFT JOIN s USING (resend_path)
 """
+LATE_LINES_BY_EDGE_SQL = r"""
+SELECT edge, produced_date, count(*) AS n_files, CAST(sum(n_lines) AS BIGINT) AS n_lines,
+       CAST(sum(CASE WHEN days_late >= 1 THEN n_lines ELSE 0 END) AS BIGINT) AS late_lines,
+       CAST(sum(CASE WHEN resent THEN n_lines ELSE 0 END) AS BIGINT) AS resent_lines,
+       max(days_late) AS max_days_late
+FROM (
+  SELECT nullif(regexp_extract(src_path, '/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/([^/]+)/', 1), '') AS edge,
+         produced_date, n_lines,
+         CAST(date_diff('day', produced_date, CAST(file_mtime AS DATE)) AS INTEGER) AS days_late,
+         regexp_matches(src_path, '-resend(\.[^./]*)?$') AS resent
+  FROM (
+    SELECT src_path, max(file_mtime) AS file_mtime, count(*) AS n_lines,
+           CAST(nullif(regexp_extract(src_path, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS produced_date
+    FROM flow_lines GROUP BY src_path))
+GROUP BY edge, produced_date
+"""
