@@ -31,6 +31,8 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run one job and return the exit status (2 when a
+    strict job met an invalid line)."""
     parser = argparse.ArgumentParser(prog="flowtally", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
     for name in JOBS:

@@ -75,6 +75,7 @@ def _misra_gries_fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Serie
 
 def _heavy_hitter_task(key: str, k: int):
     def run(batches):
+        """Fold one task's rows into a summary; emit it plus the task's row count."""
         summary = pd.Series(dtype="int64")
         rows = 0
         for batch in batches:

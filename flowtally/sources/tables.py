@@ -19,6 +19,7 @@ PREFIX_AREAS = "prefix_areas"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -28,12 +29,15 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def flow_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines table: ``src_path, line_offset, file_mtime, value``."""
     return load_table(spark, folder, FLOW_LINES)
 
 
 def flow_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed records table: ``phone, up_flow, down_flow``."""
     return load_table(spark, folder, FLOW_RECORDS)
 
 
 def prefix_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix dictionary: ``prefix, area, area_name``."""
     return load_table(spark, folder, PREFIX_AREAS)

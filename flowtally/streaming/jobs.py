@@ -86,6 +86,7 @@ def _start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 def _changelog_writer(output: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
+        """Append the keys this batch changed, tagged with its id."""
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         tagged.write.mode("append").partitionBy("batch_id").parquet(output)
 
@@ -228,6 +229,7 @@ def distinct_records_stream(
 
 def _republish(output: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
+        """Add the batch's new records, then write the whole ordered list anew."""
         spark = batch.sparkSession
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{output}/{SEEN_RECORDS}"
