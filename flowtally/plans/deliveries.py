@@ -132,6 +132,25 @@ def late_lines_by_edge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def duplicate_lines_by_edge(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery edge: files, lines, distinct line texts, and repeated lines
+    (lines whose exact text the same edge already delivered), resent copies
+    included.
+
+    Both distinct counts are planned as aggregations on (edge, text) and
+    (edge, file) first, so a text repeated millions of times is one row per
+    task before the shuffle."""
+    lines = flow_lines(spark, folder).select("src_path", "value")
+    edge = F.regexp_extract("src_path", EDGE, 1)
+    tagged = lines.select(F.when(edge != "", edge).alias("edge"), "src_path", "value")
+    counted = tagged.groupBy("edge").agg(
+        F.count_distinct("src_path").alias("n_files"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("value").alias("n_distinct_lines"),
+    )
+    return counted.withColumn("repeated_lines", F.col("n_lines") - F.col("n_distinct_lines"))
+
+
 # --- expected-rows SQL (DuckDB) over views named like the tables -----------------
 
 LATE_FILES_SQL = r"""
@@ -179,3 +198,10 @@ FROM (
     FROM flow_lines GROUP BY src_path))
 GROUP BY edge, produced_date
 """
+DUPLICATE_LINES_BY_EDGE_SQL = r"""
+SELECT edge, count(DISTINCT src_path) AS n_files, count(*) AS n_lines,
+       count(DISTINCT value) AS n_distinct_lines, count(*) - count(DISTINCT value) AS repeated_lines
+FROM (SELECT nullif(regexp_extract(src_path, '/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/([^/]+)/', 1), '') AS edge,
+             src_path, value FROM flow_lines)
+GROUP BY edge
+"""
