@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.operators.parsing import reject_lines
+from flowtally.plans.lines import FLOW_REJECTS_SQL
 from flowtally.sources.tables import flow_lines
 
 # The produced day inside a path, e.g. /landing/flows/dt=2026-10-14/edge07/f.txt.
@@ -151,6 +153,17 @@ def duplicate_lines_by_edge(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("repeated_lines", F.col("n_lines") - F.col("n_distinct_lines"))
 
 
+def reject_reasons_by_edge(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery edge and reason: invalid lines and the files they sit in,
+    to trace bad lines to the edge that produced them."""
+    rejects = reject_lines(flow_lines(spark, folder), keep=["src_path"])
+    edge = F.regexp_extract("src_path", EDGE, 1)
+    tagged = rejects.withColumn("edge", F.when(edge != "", edge))
+    return tagged.groupBy("edge", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("src_path").alias("n_files")
+    )
+
+
 # --- expected-rows SQL (DuckDB) over views named like the tables -----------------
 
 LATE_FILES_SQL = r"""
@@ -205,3 +218,8 @@ FROM (SELECT nullif(regexp_extract(src_path, '/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/([^
              src_path, value FROM flow_lines)
 GROUP BY edge
 """
+REJECT_REASONS_BY_EDGE_SQL = f"""
+SELECT nullif(regexp_extract(src_path, '/dt=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}/([^/]+)/', 1), '') AS edge,
+       reason, count(*) AS n_lines, count(DISTINCT src_path) AS n_files
+FROM ({FLOW_REJECTS_SQL}) GROUP BY 1, 2
+"""
