@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.operators.parsing import reject_lines
-from flowtally.plans.lines import FLOW_REJECTS_SQL
+from flowtally.functions.areas import area_of_key
+from flowtally.operators.parsing import parse_flows, reject_lines
+from flowtally.plans.lines import FLOW_REJECTS_SQL, VALID_LINES_SQL
+from flowtally.plans.records import AREA_CASE_SQL
 from flowtally.sources.tables import flow_lines
 
 # The produced day inside a path, e.g. /landing/flows/dt=2026-10-14/edge07/f.txt.
@@ -164,6 +166,26 @@ def reject_reasons_by_edge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def area_totals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area and produced day (the ``dt=`` folder): valid lines and their
+    upload, download and total volumes. Late files count on the day they
+    were produced; resent copies count again, as every valid line does."""
+    records = parse_flows(flow_lines(spark, folder), on_error="drop", keep=["src_path"])
+    day = F.regexp_extract("src_path", PRODUCED_DAY, 1)
+    dated = records.select(
+        area_of_key("phone").alias("area"),
+        F.when(day != "", F.to_date(day)).alias("produced_date"),
+        "up_flow",
+        "down_flow",
+    )
+    totals = dated.groupBy("area", "produced_date").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("up_flow").alias("up_flow"),
+        F.sum("down_flow").alias("down_flow"),
+    )
+    return totals.withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
+
+
 # --- expected-rows SQL (DuckDB) over views named like the tables -----------------
 
 LATE_FILES_SQL = r"""
@@ -223,3 +245,12 @@ SELECT nullif(regexp_extract(src_path, '/dt=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}/([^
        reason, count(*) AS n_lines, count(DISTINCT src_path) AS n_files
 FROM ({FLOW_REJECTS_SQL}) GROUP BY 1, 2
 """
+AREA_TOTALS_BY_DAY_SQL = f"""
+SELECT area, produced_date, count(*) AS n_lines, CAST(sum(up_flow) AS BIGINT) AS up_flow,
+       CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS total_flow
+FROM (SELECT {AREA_CASE_SQL} AS area, up_flow, down_flow,
+             CAST(nullif(regexp_extract(src_path, '/dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE) AS produced_date
+      FROM ({VALID_LINES_SQL}))
+GROUP BY area, produced_date
+"""
