@@ -48,12 +48,14 @@ def token_vectors(texts: list[list[int]], size: int) -> np.ndarray:
         inside = (a >= 0) & (b >= 0)
         pairs, count = np.unique(a[inside] * size + b[inside], return_counts=True)
         left, right = pairs // size, pairs % size
-        weight = np.log1p(count).astype(np.float32)[:, None]
+        weight = np.log1p(count).astype(np.float32)
         for own, other in ((left, right), (right, left)):
-            order = np.argsort(own, kind="stable")
-            tokens, first = np.unique(own[order], return_index=True)
-            if tokens.size:
-                context[tokens] += np.add.reduceat((weight * index[other])[order], first, axis=0)
+            for at in range(0, own.size, 100_000):
+                part = slice(at, at + 100_000)
+                order = np.argsort(own[part], kind="stable")
+                tokens, first = np.unique(own[part][order], return_index=True)
+                terms = weight[part][order, None] * index[other[part][order]]
+                context[tokens] += np.add.reduceat(terms, first, axis=0)
     return context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-9)
 
 

@@ -65,17 +65,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.array(out, dtype=float), -30, 30)))
 
 
-def choose_features(positive: list[set[str]], unlabelled: list[set[str]], most: int, ratio: float) -> list[str]:
-    """Features at least ``ratio`` times as frequent in toxic as in unlabelled text."""
+def choose_features(positive: list[str], unlabelled: list[str], most: int, ratio: float) -> list[str]:
+    """Features at least ``ratio`` times as frequent in toxic as in unlabelled text.
+
+    Features are counted text by text, so that only counts are held."""
     among, rest = Counter(), Counter()
-    for features in positive:
-        among.update(features)
-    for features in unlabelled:
-        rest.update(f for f in features if f in among)
+    for text in positive:
+        among.update(text_features(text))
     least = max(4, len(positive) // 50)
-    lift = {
-        f: (n / len(positive)) / ((rest[f] + 1) / (len(unlabelled) + 1)) for f, n in among.items() if n >= least
-    }
+    among = {f: n for f, n in among.items() if n >= least}
+    for text in unlabelled:
+        rest.update(f for f in text_features(text) if f in among)
+    lift = {f: (n / len(positive)) / ((rest[f] + 1) / (len(unlabelled) + 1)) for f, n in among.items()}
     return sorted((f for f in lift if lift[f] >= ratio), key=lambda f: (-among[f] * np.log(lift[f]), f))[:most]
 
 
@@ -95,19 +96,18 @@ def fit(
     positive, unlabelled = list(dict.fromkeys(positive)), list(dict.fromkeys(unlabelled))
     if not positive:
         return ToxicityModel({}, -10.0)
-    sets = [text_features(t) for t in positive], [text_features(t) for t in unlabelled]
     # a feature of toxic text only is 1/prior times as frequent there as in all text
-    names = choose_features(*sets, most_features, ratio=1 + 0.4 * (1 / prior - 1))
+    names = choose_features(positive, unlabelled, most_features, ratio=1 + 0.4 * (1 / prior - 1))
     place = {f: i for i, f in enumerate(names)}
 
-    def matrix(rows):
-        out = np.zeros((len(rows), len(names) + 1), np.float32)
+    def matrix(texts):
+        out = np.zeros((len(texts), len(names) + 1), np.float32)
         out[:, -1] = 1
-        for i, features in enumerate(rows):
-            out[i, [place[f] for f in features if f in place]] = 1
+        for i, text in enumerate(texts):
+            out[i, [place[f] for f in text_features(text) if f in place]] = 1
         return out
 
-    p, u = map(matrix, sets)
+    p, u = matrix(positive), matrix(unlabelled)
     w = np.zeros(len(names) + 1, np.float32)
     first, second = np.zeros_like(w), np.zeros_like(w)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
@@ -128,7 +128,7 @@ def fit(
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, folds: int = 5, most_positive: int = 4000, most_unlabelled: int = 8000
+    docs: DataFrame, labels: DataFrame, folds: int = 5, most_positive: int = 2000, most_unlabelled: int = 5000
 ) -> ToxicityModel:
     """Fit on at most ``most_positive`` confirmed toxic documents and ``most_unlabelled`` others.
 
