@@ -23,7 +23,9 @@ from flowtally.llm.labelled import fetch_texts, fold, sample_ids
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 DIMENSIONS = 64
 NONZERO = 4  # entries of a random vector that are not zero
-SHAPES = ("<digits>", "<upper>", "<title>", "<lower>", "<marks>")  # stand for unseen tokens
+SHAPES = ("<digits>", "<upper>", "<title>", "<lower>", "<marks>", "<again>")
+# They stand for unseen tokens, the last one for a word that repeats one of the two tokens before.
+AGAIN = 5
 CACHED_TOKENS = 400_000
 
 
@@ -71,14 +73,15 @@ class QualityModel:
     temperature: float
 
     def ids(self, text: str, cache: dict[str, int]) -> list[int]:
-        out = []
+        out, last, before = [], "", ""
         for token in TOKEN.findall(text):
             place = cache.get(token)
             if place is None:
                 if len(cache) >= CACHED_TOKENS:
                     cache.clear()
                 place = cache[token] = self.vocabulary.get(token, shape(token))
-            out.append(place)
+            out.append(AGAIN if (token == last or token == before) and token[0].isalpha() else place)
+            last, before = token, last
         return out
 
     def pool(self, texts: list[str], cache: dict[str, int]) -> np.ndarray:
