@@ -26,14 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.words import slices
+from flowtally.llm.words import slices, text_buffers
 
 LETTER, NUMBER, OTHER, TWO, THREE, SPACE, LAST_SPACE, LAST_BLANK, BREAK = range(9)
 # Classes above: letter; number; other symbol; apostrophe of a contraction with one or
 # two letters; white space; the last white space before other text, if not a blank; the
 # same, if a blank (it joins the next piece); end of a text.
 FREE, JOINED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACE, ONE_LEFT, TWO_LEFT = range(8)
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 # White space of the Unicode standard.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 # Letters and numbers of Unicode 16, for Python versions whose tables end earlier.
@@ -222,10 +222,9 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
         lengths = np.zeros(max(ranks.values()) + 1, np.uint32)
         lengths[list(ranks.values())] = [len(t) for t in ranks]
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])]).astype(np.int64)
-            for first, last in slices(bounds, 1 << 20):
-                ids = encoder(texts[first:last])
+            _, bounds = text_buffers(batch.column(1))
+            for first, last in slices(bounds, 1 << 18):
+                ids = encoder(batch.column(1).slice(first, last - first).to_pylist())
                 offsets = [np.cumsum(lengths[np.frombuffer(i, "<u4")], dtype=np.uint32).astype("<u4").tobytes() for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())],
