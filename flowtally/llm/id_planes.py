@@ -15,8 +15,10 @@ lengths and of index, number of ids), magic.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -104,13 +106,28 @@ def read_planes(file) -> Iterator[tuple[int, np.ndarray]]:
         yield doc_id, np.concatenate(parts)
 
 
+# ASCII marks that end a word after a Latin letter or digit; the tokenizer always splits there.
+WORD_END = re.compile(r"(?<=[0-9a-zß-öø-ÿ])[!-&(-/:-@\[-^`{-~]+(?=[ \n]|$)")
+LATIN = re.compile(r"[a-zß-öø-ÿ]+")
+
+
+def byte_characters() -> dict[int, str]:
+    """Characters that stand for bytes in a byte-level vocabulary: printable ones stand for
+    themselves, the others follow from code point 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    The tokenizer drops white space and never joins text across it, so the ids of a
-    text are those of its parts between spaces and line ends."""
+    The tokenizer lowers case, drops white space and never joins text across it, so
+    the ids of a text are those of its parts between spaces and line ends. A part of
+    Latin letters only needs no normalising or splitting and goes to the tokenizer's
+    BPE model directly; any other part takes the tokenizer's whole way."""
 
-    CACHED = 500_000
+    CACHED = 300_000
 
     def __init__(self, tokenizer_json: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
@@ -118,17 +135,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.characters = byte_characters()
         self.end = np.array([end_id], "<u4").tobytes()
         self.seen: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        others = []
+        for word in words:
+            if LATIN.fullmatch(word):
+                text = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+                self.seen[word] = array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.seen[word] = array("I", found.ids).tobytes()
+
+    def _parts(self, text: str) -> list[str]:
+        if "\u03a3" not in text and "\u0130" not in text:  # capitals whose lower case depends on the library
+            text = text.lower()
+        return WORD_END.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in parts for w in words if w not in self.seen})
-        if len(self.seen) + len(new) > self.CACHED:
+        parts = [self._parts(t) for t in texts]
+        wanted = set().union(*parts)
+        if len(self.seen) + len(wanted) > self.CACHED:
             self.seen.clear()
-            new = list({w for words in parts for w in words})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.seen[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn([w for w in wanted if w not in self.seen])
         return [np.frombuffer(b"".join(map(self.seen.__getitem__, words)) + self.end, "<u4") for words in parts]
 
 
