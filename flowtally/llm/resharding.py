@@ -51,24 +51,31 @@ def transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int],
 
 
 def deal_blocks(blocks: list[tuple[int, int, int]], flow: dict[tuple[int, int], int], capacities: list[int]) -> dict[tuple[int, int], int]:
-    """New shard of each block (old shard, block, bytes), only along the transfers.
+    """New shard of each block (old shard, block, bytes).
 
-    The largest blocks go first, each to the reachable shard with the most room."""
+    The largest blocks go first, each along the transfer to the shard with the most
+    room. A block too large for all of them goes to the shard with the most room of
+    all, so that sizes stay near equal."""
     targets: dict[int, list[int]] = {}
     for i, j in flow:
         targets.setdefault(i, []).append(j)
     room = list(capacities)
+    everywhere = [(-free, j) for j, free in enumerate(room)]
     heaps = {i: [(-room[j], j) for j in own] for i, own in targets.items()}
-    for heap in heaps.values():
+    for heap in (everywhere, *heaps.values()):
         heapq.heapify(heap)
+
+    def roomiest(heap: list[tuple[int, int]]) -> int:
+        while -heap[0][0] != room[heap[0][1]]:  # this room has been used through another heap
+            heapq.heapreplace(heap, (-room[heap[0][1]], heap[0][1]))
+        return heap[0][1]
+
     place = {}
     for old, block, size in sorted(blocks, key=lambda b: (-b[2], b[0], b[1])):
-        heap = heaps[old]
-        while -heap[0][0] != room[heap[0][1]]:  # another old shard has used this room
-            heapq.heapreplace(heap, (-room[heap[0][1]], heap[0][1]))
-        j = heap[0][1]
+        j = roomiest(heaps[old])
+        if room[j] < size:
+            j = roomiest(everywhere)
         room[j] -= size
-        heapq.heapreplace(heap, (-room[j], j))
         place[old, block] = j
     return place
 
@@ -108,7 +115,8 @@ def reshard(spark: SparkSession, path: str, shards: int, folder: str) -> DataFra
     capacities = equal_capacities(sum(totals), shards)
     flow = transfers(totals, capacities)
     place = deal_blocks(blocks, flow, capacities)
-    moving = {i for i, j in flow if i != j} | {j for i, j in flow if i != j}
+    paths = {(i, j) for (i, _), j in place.items() if i != j}
+    moving = {i for i, _ in paths} | {j for _, j in paths}
     plan = spark.createDataFrame(
         [(name, b, place[i, b], i in moving) for name, i in old.items() for b in range(split) if (i, b) in place],
         "file string, block int, shard int, moved boolean",
