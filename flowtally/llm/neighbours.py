@@ -72,7 +72,8 @@ class PrefixForest:
 
         ``own`` is each query's id, which is no candidate of its own."""
         keys = np.stack([self.strings(queries, t) for t in range(len(self.order))])
-        wanted = breadth * len(ids)
+        # the query itself and k others may be the same ones in all trees
+        wanted = breadth * len(ids) + (k + 1) * len(self.order)
         deep, shallow = np.full(len(queries), BITS), np.zeros(len(queries), int)
         while (deep > shallow).any():  # the deepest level at which the trees hold enough together
             middle = (deep + shallow + 1) // 2
