@@ -28,7 +28,7 @@ from flowtally.llm.words import WordHasher, alphanumeric, mix, run_hashes, slice
 
 RUN = 3  # words in a run that places a window
 LEAST_WORDS = 8  # shorter items are ordinary phrases and are not looked for
-SAMPLED = 3  # positions of a walk that must agree
+SAMPLED = 2  # positions of a walk that must agree
 ITEMS_IN_BLOCK = 20_000  # items sent to the tasks at once
 MATCH_SCHEMA = "doc_id long, item_id long, start long, end long, edits int, n_words int"
 
@@ -57,13 +57,16 @@ def walk_samples(words: np.ndarray, first: np.ndarray, length: np.ndarray, seed:
     steps = 2 * length
     chosen = [mix(length.astype(np.uint64) + np.uint64(977 * seed + k)) % np.maximum(steps, 1).astype(np.uint64) for k in range(SAMPLED)]
     padded = np.append(words, np.uint64(0))
-    for step in range(int(max((c.max() for c in chosen), default=0)) + 1):
+    last = int(max((c.max() for c in chosen if c.size), default=-1)) + 1
+    odd = mix(np.arange(last, dtype=np.uint64) + np.uint64(1_000_003 * (seed + 1))) | np.uint64(1)
+    for step in range(last):
         inside = place < length
         word = np.where(inside, padded[np.minimum(first + place, words.size)], np.uint64(0))
         for c in chosen:
             here = c == step
             result[here] = mix(result[here] * np.uint64(31) + word[here])
-        place += (mix(word + np.uint64(1_000_003 * seed + step)) >> np.uint64(63)).astype(np.int64)
+        # word hashes are evenly spread, so the top bit of a product with an odd number is random
+        place += ((word * odd[step]) >> np.uint64(63)).astype(np.int64)
     return result
 
 
@@ -212,7 +215,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
             for batch in batches:
                 data, bounds = text_buffers(batch.column(1))
                 keys, out = batch.column(0).to_pylist(), []
-                for first, last in slices(bounds, 1 << 22):
+                for first, last in slices(bounds, 1 << 20):
                     part = bounds[first : last + 1]
                     own, part = data[part[0] : part[-1]], part - part[0]
                     for row, item, a, b, edits, words in matcher.matches(own, part):
