@@ -106,8 +106,9 @@ def read_planes(file) -> Iterator[tuple[int, np.ndarray]]:
         yield doc_id, np.concatenate(parts)
 
 
-# ASCII marks that end a word after a Latin letter or digit; the tokenizer always splits there.
-WORD_END = re.compile(r"(?<=[0-9a-zß-öø-ÿ])[!-&(-/:-@\[-^`{-~]+(?=[ \n]|$)")
+# Place before the ASCII marks that end a word after a Latin letter or digit; the tokenizer
+# always splits there. The first condition only makes the search fast.
+WORD_END = re.compile(r"(?=[!-&(-/:-@\[-^`{-~])(?<=[0-9a-zß-öø-ÿ])(?=[!-&(-/:-@\[-^`{-~]+(?:[ \n]|$))")
 LATIN = re.compile(r"[a-zß-öø-ÿ]+")
 
 
@@ -127,7 +128,7 @@ class WordEncoder:
     Latin letters only needs no normalising or splitting and goes to the tokenizer's
     BPE model directly; any other part takes the tokenizer's whole way."""
 
-    CACHED = 300_000
+    CACHED = 450_000
 
     def __init__(self, tokenizer_json: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
@@ -154,7 +155,7 @@ class WordEncoder:
     def _parts(self, text: str) -> list[str]:
         if "\u03a3" not in text and "\u0130" not in text:  # capitals whose lower case depends on the library
             text = text.lower()
-        return WORD_END.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+        return WORD_END.sub(" ", text).replace("\n", " ").split(" ")
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         parts = [self._parts(t) for t in texts]

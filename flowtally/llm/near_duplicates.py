@@ -37,7 +37,7 @@ CHUNK = 5  # signature positions in a chunk
 ERRORS = 1  # differing positions allowed in a chunk
 MISSED = 3e-5  # share of pairs just at the threshold that may share no key
 ROWS_IN_BLOCK = 10_000  # signatures compared in one task
-SHINGLES_IN_BLOCK = 3_000_000  # shingles of the sets compared in one task
+SHINGLES_IN_BLOCK = 1_000_000  # shingles of the sets compared in one task
 
 
 def chunks_for(similarity: float, missed: float = MISSED) -> int:
@@ -77,7 +77,7 @@ def _sketches(docs: DataFrame, shingle_words: int, positions: int) -> DataFrame:
         for batch in batches:
             data, bounds = text_buffers(batch.column(1))
             sizes, low, high, signatures = [], [], [], []
-            for first, last in slices(bounds, 1 << 22):
+            for first, last in slices(bounds, 1 << 20):
                 part = bounds[first : last + 1]
                 hashes, _, _, rows = hasher(data[part[0] : part[-1]], part - part[0])
                 for shingles in shingle_sets(hashes, rows, shingle_words):
@@ -171,7 +171,7 @@ def _confirmed_links(texts: DataFrame, percent: int, shingle_words: int) -> Data
                 sets: list[np.ndarray] = []
                 for batch in table.slice(first, last - first).to_batches():
                     data, ends = text_buffers(batch.column(batch.schema.get_field_index("text")))
-                    for low, high in slices(ends, 1 << 22):
+                    for low, high in slices(ends, 1 << 20):
                         part = ends[low : high + 1]
                         hashes, _, _, rows = hasher(data[part[0] : part[-1]], part - part[0])
                         sets += shingle_sets(hashes, rows, shingle_words)

@@ -28,7 +28,7 @@ from flowtally.llm.storing import small_side, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)  # lengths of the word beginnings that count as features
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 
 def word_features(word: str) -> list[str]:
@@ -76,7 +76,8 @@ def choose_features(positive: list[str], unlabelled: list[str], most: int, ratio
     among = {f: n for f, n in among.items() if n >= least}
     for text in unlabelled:
         rest.update(f for f in text_features(text) if f in among)
-    lift = {f: (n / len(positive)) / ((rest[f] + 1) / (len(unlabelled) + 1)) for f, n in among.items()}
+    # a count is taken one standard deviation lower, so that chance finds in few texts drop out
+    lift = {f: ((n - n**0.5) / len(positive)) / ((rest[f] + 1) / (len(unlabelled) + 1)) for f, n in among.items()}
     return sorted((f for f in lift if lift[f] >= ratio), key=lambda f: (-among[f] * np.log(lift[f]), f))[:most]
 
 
