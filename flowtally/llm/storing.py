@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.sources.storage import fresh_folder
@@ -10,13 +13,28 @@ from flowtally.sources.storage import fresh_folder
 # Most rows of a few numbers each that a join sends whole to every executor.
 BROADCAST_ROWS = 500_000
 
+# Bytes of rows that Spark hands to Python at once; bounds a task's memory for long texts.
+BATCH_KEY, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hold Arrow batches at ``BATCH_BYTES`` for the actions inside; then restore the setting."""
+    before = spark.conf.get(BATCH_KEY)
+    spark.conf.set(BATCH_KEY, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_KEY, before)
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under ``spark.checkpoint.dir`` and return it as read back.
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation."""
     folder = fresh_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    with small_batches(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
