@@ -7,7 +7,7 @@ produced; a file delivered again carries ``-resend`` before its extension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.areas import area_of_key
@@ -26,6 +26,12 @@ EDGE = r"/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/([^/]+)/"
 MAX_BROADCAST_RESENDS = 1_000_000
 
 
+def produced_day() -> Column:
+    """Day in the path's first ``dt=`` folder; null without one or for an impossible date."""
+    day = F.regexp_extract("src_path", PRODUCED_DAY, 1)
+    return F.try_to_timestamp(day, F.lit("yyyy-MM-dd")).cast("date")
+
+
 def file_summary(lines: DataFrame) -> DataFrame:
     """One row per file: ``src_path, file_mtime, n_lines``."""
     return lines.groupBy("src_path").agg(
@@ -37,8 +43,7 @@ def late_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that landed one or more days after the day in their ``dt=`` folder:
     ``src_path, produced_date, file_mtime, days_late, resent, n_lines``."""
     files = file_summary(flow_lines(spark, folder))
-    day = F.regexp_extract("src_path", PRODUCED_DAY, 1)
-    produced = F.when(day != "", F.to_date(day))
+    produced = produced_day()
     late = files.select(
         "src_path",
         produced.alias("produced_date"),
@@ -117,8 +122,7 @@ def late_lines_by_edge(spark: SparkSession, folder: str) -> DataFrame:
     Lines are first counted per file (one row per file leaves each task),
     then files are summed per edge and day."""
     files = file_summary(flow_lines(spark, folder))
-    day = F.regexp_extract("src_path", PRODUCED_DAY, 1)
-    produced = F.when(day != "", F.to_date(day))
+    produced = produced_day()
     edge = F.regexp_extract("src_path", EDGE, 1)
     per_file = files.select(
         F.when(edge != "", edge).alias("edge"),
@@ -171,10 +175,9 @@ def area_totals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     upload, download and total volumes. Late files count on the day they
     were produced; resent copies count again, as every valid line does."""
     records = parse_flows(flow_lines(spark, folder), on_error="drop", keep=["src_path"])
-    day = F.regexp_extract("src_path", PRODUCED_DAY, 1)
     dated = records.select(
         area_of_key("phone").alias("area"),
-        F.when(day != "", F.to_date(day)).alias("produced_date"),
+        produced_day().alias("produced_date"),
         "up_flow",
         "down_flow",
     )
@@ -186,6 +189,20 @@ def area_totals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return totals.withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
 
 
+
+def phone_days_active(spark: SparkSession, folder: str) -> DataFrame:
+    """Per phone with valid lines: ``phone, days_active, first_day, last_day``.
+
+    Counts the produced days with traffic, to separate steady subscribers from
+    one-off ones. Repeated lines and resent files change nothing; a phone whose
+    lines have no produced day has 0 days."""
+    records = parse_flows(flow_lines(spark, folder), on_error="drop", keep=["src_path"])
+    days = records.select("phone", produced_day().alias("day")).distinct()
+    return days.groupBy("phone").agg(
+        F.count("day").alias("days_active"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+
+
 # --- expected-rows SQL (DuckDB) over views named like the tables -----------------
 
 LATE_FILES_SQL = r"""
@@ -194,7 +211,7 @@ SELECT src_path, produced_date, file_mtime,
        regexp_matches(src_path, '-resend(\.[^./]*)?$') AS resent, n_lines
 FROM (
   SELECT src_path, max(file_mtime) AS file_mtime, count(*) AS n_lines,
-         CAST(nullif(regexp_extract(src_path, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS produced_date
+         TRY_CAST(nullif(regexp_extract(src_path, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS produced_date
   FROM flow_lines GROUP BY src_path)
 WHERE date_diff('day', produced_date, CAST(file_mtime AS DATE)) >= 1
 """
@@ -229,7 +246,7 @@ FROM (
          regexp_matches(src_path, '-resend(\.[^./]*)?$') AS resent
   FROM (
     SELECT src_path, max(file_mtime) AS file_mtime, count(*) AS n_lines,
-           CAST(nullif(regexp_extract(src_path, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS produced_date
+           TRY_CAST(nullif(regexp_extract(src_path, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS produced_date
     FROM flow_lines GROUP BY src_path))
 GROUP BY edge, produced_date
 """
@@ -250,7 +267,13 @@ SELECT area, produced_date, count(*) AS n_lines, CAST(sum(up_flow) AS BIGINT) AS
        CAST(sum(down_flow) AS BIGINT) AS down_flow,
        CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS total_flow
 FROM (SELECT {AREA_CASE_SQL} AS area, up_flow, down_flow,
-             CAST(nullif(regexp_extract(src_path, '/dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE) AS produced_date
+             TRY_CAST(nullif(regexp_extract(src_path, '/dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE) AS produced_date
       FROM ({VALID_LINES_SQL}))
 GROUP BY area, produced_date
 """
+PHONE_DAYS_ACTIVE_SQL = f"""
+SELECT phone, count(DISTINCT day) AS days_active, min(day) AS first_day, max(day) AS last_day
+FROM (SELECT phone, TRY_CAST(nullif(regexp_extract(src_path, '/dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE) AS day
+      FROM ({VALID_LINES_SQL}))
+GROUP BY phone
+"""

@@ -79,17 +79,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def create_marker(spark: SparkSession, path: str, text: str) -> bool:
     """Atomically create a small file holding ``text``.
 
-    Returns False, leaving the existing file untouched, when ``path`` exists.
+    The text is written under a temporary name and then renamed, so a stop in
+    between leaves no empty or partial marker. Returns False, leaving the existing
+    file untouched, when ``path`` exists.
     """
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         return False
-    out = fs.create(hpath, False)
+    parent, name = hpath.getParent(), f".{hpath.getName()}-{uuid.uuid4().hex}"
+    waiting = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent, name)
+    out = fs.create(waiting, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    if not fs.exists(hpath) and fs.rename(waiting, hpath):
+        return True
+    fs.delete(waiting, False)
+    return False
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

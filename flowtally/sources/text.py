@@ -230,8 +230,8 @@ def write_lines(
     """Write the ``value`` column as plain text lines; fail if ``path`` exists.
 
     Part files keep the DataFrame's partition order, so an ordered DataFrame
-    reads back in order by file name. ``single_file`` funnels the already
-    ordered partitions into one task, which writes one file. ``partition_by``
+    reads back in order by file name. ``single_file`` brings all lines into one
+    task, which puts them back in that order and writes one file. ``partition_by``
     writes one ``col=value`` folder per key.
     """
     spark = df.sparkSession
@@ -239,7 +239,9 @@ def write_lines(
     cols = ["value", *(partition_by or [])]
     out = df.select(*cols)
     if single_file:
-        writer = out.coalesce(1).write
+        # partitions arrive in any order, so each line carries its place
+        placed = out.withColumn("_place", F.monotonically_increasing_id())
+        writer = placed.repartition(1).sortWithinPartitions("_place").drop("_place").write
     else:
         writer = out.write.option("maxRecordsPerFile", lines_per_file)
     if partition_by:
@@ -279,7 +281,9 @@ def read_numbered_lines(
         F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0))).alias("_lines"),
     )
     counts = files.select(*by, "_file", F.size("_lines").cast("long").alias("_n"))
-    order = Window.partitionBy(*by).orderBy("_file") if by else Window.orderBy("_file")
+    # by number, since names pad task numbers to five digits and file counters to three only
+    numbers = [F.regexp_extract("_file", part, 1).try_cast("long") for part in (r"part-(\d+)[^/]*$", r"-c(\d+)[^/-]*$")]
+    order = Window.partitionBy(*by).orderBy(*numbers, "_file")
     counts = counts.withColumn(
         "_before",
         F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),

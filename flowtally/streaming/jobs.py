@@ -49,6 +49,8 @@ LINE_KEY = ["src_path", "line_offset"]
 SNAPSHOTS = "snapshots"
 COMPACTED = "_compacted"
 SEEN_RECORDS = "records"
+# A century: files are read whatever their modification time.
+ANY_AGE = "36500d"
 
 
 def landing_lines(
@@ -62,14 +64,16 @@ def landing_lines(
 
     Each file is read whole in one batch, so a file never splits across
     batches and every line keeps its byte offset; landing files must each fit
-    in one task (usage files are a few thousand lines). ``options`` go to Spark's
-    file source, e.g. ``{"maxFileAge": "30d"}`` when files may land with
-    modification times older than a week before the newest file.
+    in one task (usage files are a few thousand lines). A file counts however old
+    its modification time is; Spark would otherwise skip files more than a week
+    older than the newest one. It remembers the names of all files seen for that;
+    ``options`` for its file source, e.g. ``{"maxFileAge": "60d"}``, bound them.
     """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
         .options(**(options or {}))
     )
     if max_files_per_trigger:
@@ -125,13 +129,16 @@ def latest_rows(spark: SparkSession, output: str, key: list[str]) -> DataFrame:
 
 
 def compact_changelog(spark: SparkSession, output: str, key: list[str]) -> str:
-    """Write the newest row per key, up to the last published batch, into a new
-    hidden folder ``output/_compacted/<batch>-<id>`` that later reads start
-    from. Older batch folders stay in place for the owner to expire."""
+    """Write the newest row per key into a new hidden folder
+    ``output/_compacted/<batch>-<id>`` that later reads start from.
+
+    The newest batch is left out, since the stream may still be writing it.
+    Older batch folders stay in place for the owner to expire."""
     log = spark.read.parquet(output)
-    upto = log.agg(F.max("batch_id")).first()[0]
+    newest = log.agg(F.max("batch_id")).first()[0]
+    upto = log.where(F.col("batch_id") < F.lit(newest)).agg(F.max("batch_id")).first()[0]
     if upto is None:
-        raise FileNotFoundError(f"nothing published yet under {output}")
+        raise FileNotFoundError(f"no finished batch yet under {output}")
     compacted = latest_compaction(spark, output)
     if compacted is not None:
         folder, done = compacted
@@ -153,10 +160,11 @@ def _running_totals(records: DataFrame, key: list[str]) -> DataFrame:
 def phone_totals_stream(
     spark: SparkSession, landing: str, checkpoint: str, output: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Per-phone ``n_lines, up_flow, down_flow, total_flow`` kept current;
     read them with ``latest_rows(spark, output, ["phone"])``."""
-    records = parse_flows(landing_lines(spark, landing, max_files_per_trigger), on_error="drop")
+    records = parse_flows(landing_lines(spark, landing, max_files_per_trigger, options), on_error="drop")
     totals = _running_totals(records, ["phone"])
     writer = totals.writeStream.outputMode("update").foreachBatch(_changelog_writer(output))
     return _start(writer, checkpoint, trigger)
@@ -165,12 +173,13 @@ def phone_totals_stream(
 def area_totals_stream(
     spark: SparkSession, landing: str, checkpoint: str, output: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Per-area ``n_lines, up_flow, down_flow, total_flow`` kept current.
 
     Lines are combined per area inside each task before the state update, so
     the five keys never hold raw rows."""
-    lines = landing_lines(spark, landing, max_files_per_trigger)
+    lines = landing_lines(spark, landing, max_files_per_trigger, options)
     records = parse_flows(lines, on_error="drop").withColumn("area", area_of_key("phone"))
     totals = _running_totals(records, ["area"])
     writer = totals.writeStream.outputMode("update").foreachBatch(_changelog_writer(output))
@@ -180,10 +189,11 @@ def area_totals_stream(
 def record_counts_stream(
     spark: SparkSession, landing: str, checkpoint: str, output: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Running ``input_rows, rejected_rows, valid_rows`` over all landed lines;
     read with ``latest_rows(spark, output, [])``."""
-    lines = landing_lines(spark, landing, max_files_per_trigger)
+    lines = landing_lines(spark, landing, max_files_per_trigger, options)
     labelled = label_lines(lines)
     counts = labelled.groupBy().agg(
         F.count(F.lit(1)).alias("input_rows"),
@@ -197,6 +207,7 @@ def record_counts_stream(
 def quarantine_stream(
     spark: SparkSession, landing: str, checkpoint: str, records_out: str, quarantine_out: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append each valid line's record to ``records_out`` and each invalid
     line with its reason to ``quarantine_out``, exactly once.
@@ -205,8 +216,8 @@ def quarantine_stream(
     ``checkpoint/quarantine``) and parquet file sinks, whose commit logs
     skip a batch that was already written.
     """
-    records = parse_flows(landing_lines(spark, landing, max_files_per_trigger), on_error="drop", keep=LINE_KEY)
-    labelled = label_lines(landing_lines(spark, landing, max_files_per_trigger))
+    records = parse_flows(landing_lines(spark, landing, max_files_per_trigger, options), on_error="drop", keep=LINE_KEY)
+    labelled = label_lines(landing_lines(spark, landing, max_files_per_trigger, options))
     rejects = labelled.where(F.col("reason").isNotNull()).select(*LINE_KEY, "value", "reason")
     q1 = _start(records.writeStream.format("parquet").option("path", records_out),
                 f"{checkpoint}/records", trigger)
@@ -218,10 +229,11 @@ def quarantine_stream(
 def distinct_records_stream(
     spark: SparkSession, landing: str, checkpoint: str, output: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append each distinct record (with ``total_flow``) the first time it
     arrives; the seen set lives in the state store."""
-    records = parse_flows(landing_lines(spark, landing, max_files_per_trigger), on_error="drop")
+    records = parse_flows(landing_lines(spark, landing, max_files_per_trigger, options), on_error="drop")
     fresh = with_total(records.dropDuplicates(RECORD))
     writer = fresh.writeStream.format("parquet").option("path", output)
     return _start(writer, checkpoint, trigger)
@@ -245,11 +257,12 @@ def _republish(output: str):
 def sorted_records_stream(
     spark: SparkSession, landing: str, checkpoint: str, output: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Keep the sort job's ordered, deduplicated list current: new distinct
     records are appended to ``output/records`` and the whole ordered list is
     rewritten as a new snapshot after each batch."""
-    records = parse_flows(landing_lines(spark, landing, max_files_per_trigger), on_error="drop")
+    records = parse_flows(landing_lines(spark, landing, max_files_per_trigger, options), on_error="drop")
     fresh = records.dropDuplicates(RECORD)
     writer = fresh.writeStream.outputMode("append").foreachBatch(_republish(output))
     return _start(writer, checkpoint, trigger)

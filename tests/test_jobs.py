@@ -127,3 +127,11 @@ def test_count_by_area_routes_each_phone_once(spark, tmp_path):
     out = jobs.flow_count_by_area(spark, src, dst)
     assert out.groupBy("phone").count().where("count > 1").count() == 0
     assert len([n for n in os.listdir(dst) if n.startswith("area=")]) <= 5
+
+
+def test_impossible_produced_day_is_null(spark):
+    from flowtally.plans.deliveries import produced_day
+
+    paths = [("/l/dt=2026-02-30/e/f.txt",), ("/l/dt=2026-02-28/e/f.txt",), ("/l/f.txt",)]
+    days = spark.createDataFrame(paths, "src_path string").select(produced_day().cast("string")).collect()
+    assert [d[0] for d in days] == [None, "2026-02-28", None]

@@ -106,13 +106,24 @@ def test_compaction_keeps_the_newest_rows(spark, tmp_path, paths):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
     deliver(landing, FIRST, 1_700_000_000)
-    S.phone_totals_stream(spark, landing, chk, out).awaitTermination()
+    deliver(landing, {"only.txt": "15900000009\t1\t1\n"}, 1_699_999_000)
+    S.phone_totals_stream(spark, landing, chk, out, max_files_per_trigger=1).awaitTermination()  # several batches
     folder = S.compact_changelog(spark, out, ["phone"])
     assert os.path.basename(os.path.dirname(folder)) == "_compacted"
     deliver(landing, SECOND, 1_700_000_100)
     S.phone_totals_stream(spark, landing, chk, out).awaitTermination()
     got = {r.phone: (r.n_lines, r.total_flow) for r in S.latest_rows(spark, out, ["phone"]).collect()}
-    assert got == {"13600000001": (4, 19), "13700000002": (1, 30), "15000000005": (1, 7)}
+    assert got == {"13600000001": (4, 19), "13700000002": (1, 30), "15000000005": (1, 7), "15900000009": (1, 2)}
     S.compact_changelog(spark, out, ["phone"])
     again = {r.phone: (r.n_lines, r.total_flow) for r in S.latest_rows(spark, out, ["phone"]).collect()}
     assert again == got
+
+
+def test_a_file_much_older_than_the_newest_counts(spark, tmp_path, paths):
+    chk, out = paths
+    landing = str(tmp_path / "landing")
+    deliver(landing, {"new.txt": "136\t1\t2\n"}, 1_700_000_000)
+    S.phone_totals_stream(spark, landing, chk, out).awaitTermination()
+    deliver(landing, {"old.txt": "136\t1\t2\n"}, 1_700_000_000 - 30 * 86_400)
+    S.phone_totals_stream(spark, landing, chk, out).awaitTermination()
+    assert [r.n_lines for r in S.latest_rows(spark, out, ["phone"]).collect()] == [2]

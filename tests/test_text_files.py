@@ -141,3 +141,18 @@ def test_empty_partitioned_output_reads_back_empty(spark, tmp_path):
     write_lines(empty, str(tmp_path / "none"), partition_by=["area"])
     back = read_numbered_lines(spark, str(tmp_path / "none"), by=["area"])
     assert back.columns == ["area", "pos", "value"] and back.count() == 0
+
+
+def test_numbered_lines_follow_task_and_file_numbers(spark, tmp_path):
+    names = ["part-99999-x-c101.txt", "part-99999-x-c1000.txt", "part-100000-x-c000.txt"]
+    for n, name in enumerate(names):
+        (tmp_path / name).write_text(f"line {n}\n")
+    got = read_numbered_lines(spark, str(tmp_path)).orderBy("pos").collect()
+    assert [r["value"] for r in got] == ["line 0", "line 1", "line 2"]
+
+
+def test_single_file_keeps_the_order_after_a_shuffle(spark, tmp_path):
+    lines = spark.range(5000).repartition(7).orderBy(F.desc("id")).select(F.col("id").cast("string").alias("value"))
+    write_lines(lines, str(tmp_path / "out"), single_file=True)
+    (file,) = (tmp_path / "out").glob("part-*")
+    assert file.read_text().split() == [str(i) for i in range(4999, -1, -1)]
