@@ -16,6 +16,7 @@ Pieces are then merged by pair ranks, with a cache of pieces already seen.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 import sys
@@ -23,6 +24,7 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ LETTER, NUMBER, OTHER, TWO, THREE, SPACE, LAST_SPACE, LAST_BLANK, BREAK = range(
 # same, if a blank (it joins the next piece); end of a text.
 FREE, JOINED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACE, ONE_LEFT, TWO_LEFT = range(8)
 CACHED_PIECES = 250_000
+ROWS_DECODED = 500  # rows whose decoded bytes a task holds at once
 # White space of the Unicode standard.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 # Letters and numbers of Unicode 16, for Python versions whose tables end earlier.
@@ -207,15 +210,8 @@ class Encoder:
         return [b"".join(ids[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
 
 
-def encode(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Encode every whole text: ``doc_id``, ``ids`` and ``offsets``.
-
-    ``ids`` holds the token ids as little-endian unsigned 32-bit integers and
-    ``offsets`` each token's end byte in the text in the same form, so that any
-    part of a text can be decoded alone. A null or empty text has no ids. The rank
-    file must be readable where the driver runs."""
-    ranks = read_ranks(rank_file)
-    source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+def _encoding(ranks: dict[bytes, int]):
+    """Turns batches of (doc_id, text) into small batches of (doc_id, ids, offsets)."""
 
     def work(batches):
         encoder = Encoder(ranks)
@@ -231,7 +227,41 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
                     names=["doc_id", "ids", "offsets"],
                 )
 
-    return source.mapInArrow(work, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, ids binary, offsets binary")
+    return work
+
+
+def _decoding(ranks: dict[bytes, int]):
+    """Adds the column ``decoded`` to batches with ``ids`` and ``offsets``."""
+
+    def work(batches):
+        ordered = sorted(ranks.items(), key=lambda x: x[1])
+        table = np.frombuffer(b"".join(t for t, _ in ordered), np.uint8)
+        begins = np.zeros(ordered[-1][1] + 1, np.int64)
+        begins[[r for _, r in ordered]] = np.cumsum([0, *(len(t) for t, _ in ordered[:-1])])
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_DECODED):
+                batch = whole.slice(at, ROWS_DECODED)
+                rows = [decode_ids(i, o, table, begins) for i, o in zip(batch.column("ids").to_pylist(), batch.column("offsets").to_pylist())]
+                yield batch.append_column("decoded", pa.array(rows, pa.binary()))
+
+    return work
+
+
+def _texts(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Document ids with texts (null is empty), and the type of the ids."""
+    source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return source, source.schema["doc_id"].dataType.simpleString()
+
+
+def encode(docs: DataFrame, rank_file: str) -> DataFrame:
+    """Encode every whole text: ``doc_id``, ``ids`` and ``offsets``.
+
+    ``ids`` holds the token ids as little-endian unsigned 32-bit integers and
+    ``offsets`` each token's end byte in the text in the same form, so that any
+    part of a text can be decoded alone. A null or empty text has no ids. The rank
+    file must be readable where the driver runs."""
+    source, kind = _texts(docs)
+    return source.mapInArrow(_encoding(read_ranks(rank_file)), f"doc_id {kind}, ids binary, offsets binary")
 
 
 def decode_ids(ids: bytes, offsets: bytes, table: np.ndarray, begins: np.ndarray) -> bytes:
@@ -246,20 +276,31 @@ def decode_ids(ids: bytes, offsets: bytes, table: np.ndarray, begins: np.ndarray
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes of each row's ``ids``, to the output of ``encode``."""
+    columns = encoded.select("doc_id", "ids", "offsets")
+    kind = columns.schema["doc_id"].dataType.simpleString()
+    return columns.mapInArrow(_decoding(read_ranks(rank_file)), f"doc_id {kind}, ids binary, offsets binary, decoded binary")
+
+
+def encode_verified(docs: DataFrame, rank_file: str) -> DataFrame:
+    """Encode every whole text and decode its ids again, in one pass over the texts.
+
+    Returns ``doc_id``, ``n_tokens``, ``ids`` (as ``encode`` does) and
+    ``decoded_sha256``, the digest of the bytes that the ids decode to: where it
+    equals the digest of the text, the ids restore the text. A null or empty text
+    has no ids and the digest of no bytes."""
+    source, kind = _texts(docs)
     ranks = read_ranks(rank_file)
+    encoding, decoding = _encoding(ranks), _decoding(ranks)
 
     def work(batches):
-        ordered = sorted(ranks.items(), key=lambda x: x[1])
-        table = np.frombuffer(b"".join(t for t, _ in ordered), np.uint8)
-        begins = np.zeros(ordered[-1][1] + 1, np.int64)
-        begins[[r for _, r in ordered]] = np.cumsum([0, *(len(t) for t, _ in ordered[:-1])])
-        for batch in batches:
-            rows = [decode_ids(i, o, table, begins) for i, o in zip(batch.column("ids").to_pylist(), batch.column("offsets").to_pylist())]
-            yield batch.append_column("decoded", pa.array(rows, pa.binary()))
-
-    columns = encoded.select("doc_id", "ids", "offsets")
-    kind = columns.schema["doc_id"].dataType.simpleString()
-    return columns.mapInArrow(work, f"doc_id {kind}, ids binary, offsets binary, decoded binary")
+        for batch in decoding(encoding(batches)):
+            counts = pc.divide(pc.binary_length(batch.column("ids")), 4).cast(pa.int64())
+            digests = pa.array([hashlib.sha256(text).hexdigest() for text in batch.column("decoded").to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), counts, batch.column("ids"), digests], names=["doc_id", "n_tokens", "ids", "decoded_sha256"]
+            )
+
+    return source.mapInArrow(work, f"doc_id {kind}, n_tokens long, ids binary, decoded_sha256 string")
 
 
 def default_rank_file(folder: str | None = None) -> str:

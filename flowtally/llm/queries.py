@@ -45,14 +45,8 @@ def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every text encoded to ids and decoded again."""
-    ranks = byte_bpe.default_rank_file()
-    back = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
-    return back.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = byte_bpe.encode_verified(_table(spark, folder, "documents"), byte_bpe.default_rank_file())
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -95,6 +96,12 @@ def test_byte_bpe_equals_the_library(docs, empty):
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
     assert byte_bpe.encode(empty, path).count() == 0
+    for row in byte_bpe.encode_verified(docs, path).collect():
+        text = texts[row["doc_id"]] or ""
+        assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(text)
+        assert row["n_tokens"] == len(row["ids"]) // 4
+        assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+    assert byte_bpe.encode_verified(empty, path).count() == 0
 
 
 def test_byte_bpe_splits_any_mix_of_characters():
