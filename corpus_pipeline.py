@@ -10,7 +10,6 @@ stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowtally.llm import byte_bpe
 from flowtally.llm.decontamination import without_benchmark_items
@@ -43,10 +42,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with the digest of what they decode to."""
-    ranks = byte_bpe.default_rank_file()
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    return byte_bpe.encode_verified(docs, byte_bpe.default_rank_file())
 
 
 STAGES = [
