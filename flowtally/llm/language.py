@@ -20,7 +20,7 @@ from flowtally.llm.labelled import fold, sample_ids
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 5  # characters of the longest n-grams
 UNKNOWN = "und"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 
 
 def n_grams(word: str, n: int) -> list[str]:
@@ -37,32 +37,50 @@ def log_shares(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies of words and n-grams, one column per language."""
+    """Log frequencies of words and n-grams: each one's row in a table with a column per language.
+
+    Row 0 of ``word_scores`` is left for words without letters."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    word_scores: np.ndarray
+    grams: dict[str, int]
+    gram_scores: np.ndarray
 
     @staticmethod
     def build(languages: list[str], counts: dict[str, np.ndarray]) -> LanguageModel:
-        by_length: dict[int, dict[str, np.ndarray]] = {n: {} for n in range(1, LONGEST + 1)}
-        for word, own in counts.items():
-            for n, table in by_length.items():
-                for gram in n_grams(word, n):
-                    table[gram] = table[gram] + own if gram in table else own
-        grams = {g: s for table in by_length.values() if table for g, s in zip(table, log_shares(np.stack(list(table.values()))))}
-        words = dict(zip(counts, log_shares(np.stack(list(counts.values()))))) if counts else {}
-        return LanguageModel(languages, words, grams)
-
-    def word_scores(self, word: str) -> np.ndarray | None:
-        """Scores of a word per language; None if it has no letter."""
-        if (known := self.words.get(word)) is not None:
-            return known
-        for n in range(LONGEST, 0, -1):
-            found = [self.grams[g] for g in n_grams(word, n) if g in self.grams]
-            if found:
-                return np.mean(found, axis=0, dtype=np.float32)
-        return np.zeros(len(self.languages), np.float32) if any(c.isalpha() for c in word) else None
+        blank = np.zeros((1, len(languages)), np.float32)
+        if not counts:
+            return LanguageModel(languages, {}, blank, {}, blank)
+        table = np.stack(list(counts.values()))
+        grams: dict[str, int] = {}
+        scores = []
+        for n in range(1, LONGEST + 1):  # n-grams of one length are compared with each other
+            own: dict[str, int] = {}
+            found = [[own.setdefault(g, len(own)) for g in n_grams(word, n)] for word in counts]
+            flat, sizes = np.array([g for row in found for g in row], np.int64), [len(row) for row in found]
+            scores.append(log_shares(np.stack([np.bincount(flat, np.repeat(c, sizes), len(own)) for c in table.T], axis=1)))
+            first = len(grams)
+            grams.update((g, first + i) for g, i in own.items())
+        words = {word: i for i, word in enumerate(counts, 1)}
+        return LanguageModel(languages, words, np.concatenate([blank, log_shares(table)]), grams, np.concatenate(scores))
+
+    def unseen(self, words: list[str]) -> np.ndarray:
+        """Scores of words that the model does not hold, from their longest known n-grams."""
+        grams, flat, sizes = self.grams, [], np.zeros(len(words), np.int64)
+        for i, word in enumerate(words):
+            for n in range(LONGEST, 0, -1):
+                found = [grams[g] for g in n_grams(word, n) if g in grams]
+                if found:
+                    flat += found
+                    sizes[i] = len(found)
+                    break
+        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        known = np.flatnonzero(sizes)
+        if known.size:
+            first = np.cumsum(sizes[known]) - sizes[known]
+            scores[known] = np.add.reduceat(self.gram_scores[flat], first, axis=0) / sizes[known, None]
+        return scores
 
 
 class WordCache:
@@ -70,32 +88,34 @@ class WordCache:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.places: dict[str, int] = {}
-        self.table = np.zeros((CACHED_WORDS, len(model.languages)), np.float32)
-
-    def _rows(self, words: list[str]) -> np.ndarray:
-        places = self.places
-        if len(places) + len(words) > CACHED_WORDS:
-            places.clear()
-        for word in words:
-            if word not in places:
-                scores = self.model.word_scores(word)
-                if scores is None:
-                    places[word] = -1
-                else:
-                    self.table[len(places)] = scores
-                    places[word] = len(places)
-        rows = np.array([places[w] for w in words], dtype=np.int64)
-        return rows[rows >= 0]
+        self.places = dict(model.words)
+        self.table = np.zeros((len(model.languages), len(model.word_scores) + CACHED_WORDS), np.float32)
+        self.table[:, : len(model.word_scores)] = model.word_scores.T
+        self.used = len(model.word_scores)
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Column of ``table`` of each word; 0 for words without letters."""
+        new = set(words).difference(self.places)
+        if self.used + len(new) > self.table.shape[1]:
+            self.places, self.used = dict(self.model.words), len(self.model.word_scores)
+            new = set(words).difference(self.places)
+        if new:
+            self.places.update((w, 0) for w in new)
+            lettered = [w for w in new if any(map(str.isalpha, w))]
+            end = self.used + len(lettered)
+            self.places.update(zip(lettered, range(self.used, end)))
+            self.table[:, self.used : end] = self.model.unseen(lettered).T
+            self.used = end
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Best language of a text and its share of the probability."""
         sums, n = np.zeros(len(self.model.languages)), 0
         words = WORD.findall(text.lower()) if text and self.model.languages else []
         for at in range(0, len(words), 100_000):
-            rows = self._rows(words[at : at + 100_000])
-            n += rows.size
-            sums += self.table[rows].sum(axis=0, dtype=float)
+            places = self._places(words[at : at + 100_000])
+            n += np.count_nonzero(places)
+            sums += [column[places].sum(dtype=float) for column in self.table]
         if not n:
             return UNKNOWN, 0.0
         best = int(sums.argmax())
