@@ -7,10 +7,9 @@ Reading
     skipped. Files are split across tasks, so it scales with file size.
 
     ``read_lines_with_offsets`` also gives each line's byte offset in its
-    file, which Spark's line reader does not expose. It reads each file whole
-    and cuts it into lines with a vectorised NumPy pass inside the task, so it
-    suits the usual landing files of a few thousand lines; use ``read_lines``
-    for very large files.
+    file, which Spark's line reader does not expose. Large files are split across
+    tasks here too: a task counts offsets from the start of its split, and a small
+    table of the splits' sizes turns them into offsets in the file.
 
 Writing
     ``write_lines`` writes a ``value`` column as headerless, unquoted text and
@@ -25,6 +24,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +37,8 @@ COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 LINES_PER_FILE = 1_000_000
 # Largest per-file table that read_numbered_lines broadcasts to its lines.
 MAX_BROADCAST_FILES = 200_000
-# Largest file (stored bytes) that read_lines_with_offsets reads whole in one task.
-MAX_WHOLE_FILE_BYTES = 1 << 30
+# Largest table of split sizes that read_lines_with_offsets broadcasts to the lines.
+MAX_BROADCAST_SPLITS = 200_000
 
 _BOM = b"\xef\xbb\xbf"
 
@@ -105,70 +105,84 @@ def _line_spans(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, ends
 
 
+def _cut_lines(buf: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Start positions and texts of the lines in ``buf``.
+
+    A leading byte-order mark is dropped from the first line but still counts in
+    later positions."""
+    starts, ends = _line_spans(buf)
+    if starts.size == 0:
+        return starts, pa.array([], pa.binary())
+    mark = min(3, int(ends[0])) if bytes(buf[:3]) == _BOM else 0
+    keep = np.ones(buf.size + 2, dtype=bool)
+    keep[ends] = False
+    after = np.append(starts[1:], buf.size)
+    keep[ends[after - ends == 2] + 1] = False
+    keep[:mark] = False
+    lengths = ends - starts
+    lengths[0] -= mark
+    offsets = np.concatenate([np.zeros(1, dtype=np.int64), np.cumsum(lengths)])
+    data = buf[keep[: buf.size]]
+    values = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), starts.size, [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    )
+    return starts, values.cast(pa.binary())
+
+
 def split_file_lines(batches):
     """mapInArrow body: whole files in, one row per line with its byte offset.
 
     Input columns ``_file``, ``_mtime_us`` and ``_content`` (binary); output
-    adds ``line_offset`` and ``value`` (binary, the line without ending; a
-    leading byte-order mark is dropped from the first line but still counts
-    in later offsets). Fully vectorised per file.
-    """
+    adds ``line_offset`` and ``value`` (binary, the line without its ending)."""
     for batch in batches:
-        files = batch.column("_file")
-        mtimes = batch.column("_mtime_us")
-        contents = batch.column("_content")
-        out_file, out_mtime, out_offset, out_values = [], [], [], []
-        for i in range(batch.num_rows):
-            content = contents[i].as_buffer()
-            buf = (
-                np.frombuffer(content, dtype=np.uint8)
-                if content is not None
-                else np.zeros(0, dtype=np.uint8)
-            )
-            starts, ends = _line_spans(buf)
-            if starts.size == 0:
-                continue
-            value_starts = starts.copy()
-            if buf.size >= 3 and bytes(buf[:3]) == _BOM:
-                value_starts[0] = min(3, ends[0])
-            lengths = ends - value_starts
-            keep = np.zeros(buf.size + 1, dtype=np.int64)
-            np.add.at(keep, value_starts, 1)
-            np.add.at(keep, ends, -1)
-            data = buf[np.cumsum(keep)[: buf.size] > 0]
-            offsets = np.concatenate([np.zeros(1, dtype=np.int64), np.cumsum(lengths)])
-            values = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(),
-                starts.size,
-                [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data.tobytes())],
-            )
-            n = starts.size
-            out_file.append(pa.array([files[i].as_py()] * n, type=pa.string()))
-            out_mtime.append(pa.array(np.full(n, mtimes[i].as_py(), dtype=np.int64)))
-            out_offset.append(pa.array(starts, type=pa.int64()))
-            out_values.append(values)
-        if not out_file:
+        for file, mtime, content in zip(*(batch.column(c) for c in ("_file", "_mtime_us", "_content"))):
+            held = content.as_buffer()
+            starts, values = _cut_lines(np.frombuffer(held if held is not None else b"", dtype=np.uint8))
+            if starts.size:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(file, starts.size), pa.repeat(mtime, starts.size), pa.array(starts), values],
+                    names=["_file", "_mtime_us", "line_offset", "value"],
+                )
+
+
+def split_part_lines(batches):
+    """mapInArrow body: the LF-ended records of file splits in, one row per line.
+
+    Input columns ``_file``, ``_mtime_us``, ``_split`` (where the split begins) and
+    ``_content`` (the record with its LF), in file order. ``line_offset`` counts
+    from the split's first record."""
+    names = ["_file", "_mtime_us", "_split"]
+    current, before = None, 0
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
             continue
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.concat_arrays(out_file),
-                pa.concat_arrays(out_mtime),
-                pa.concat_arrays(out_offset),
-                pa.concat_arrays(out_values).cast(pa.binary()),
-            ],
-            names=["_file", "_mtime_us", "line_offset", "value"],
-        )
+        contents = batch.column("_content").cast(pa.large_binary())
+        bounds = np.frombuffer(contents.buffers()[1], np.int64)[contents.offset : contents.offset + n + 1]
+        data = np.frombuffer(contents.buffers()[2], np.uint8)
+        changed = np.zeros(n, dtype=bool)
+        for name in ("_file", "_split"):
+            column = batch.column(name)
+            changed[1:] |= np.asarray(pc.not_equal(column[1:], column[:-1]))
+        edges = [0, *np.flatnonzero(changed).tolist(), n]
+        for first, last in zip(edges[:-1], edges[1:]):
+            keys = [batch.column(name)[first] for name in names]
+            if current != (keys[0], keys[2]):
+                current, before = (keys[0], keys[2]), 0
+            buf = data[bounds[first] : bounds[last]]
+            starts, values = _cut_lines(buf)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.repeat(k, starts.size) for k in keys), pa.array(starts + before), values],
+                names=[*names, "line_offset", "value"],
+            )
+            before += buf.size
 
 
 LINE_SPLIT_SCHEMA = "_file string, _mtime_us long, line_offset long, value binary"
+PART_SPLIT_SCHEMA = "_file string, _mtime_us long, _split long, line_offset long, value binary"
 
 
-def lines_from_whole_files(files: DataFrame, root_path: str) -> DataFrame:
-    """Cut whole-file rows (``_file`` URI, ``_mtime_us``, ``_content``) into lines.
-
-    Works on batch and streaming DataFrames alike.
-    """
-    lines = files.mapInArrow(split_file_lines, LINE_SPLIT_SCHEMA)
+def _named_lines(lines: DataFrame, root_path: str) -> DataFrame:
     return lines.select(
         relative_src_path(F.col("_file"), root_path).alias("src_path"),
         F.col("line_offset"),
@@ -177,6 +191,14 @@ def lines_from_whole_files(files: DataFrame, root_path: str) -> DataFrame:
     )
 
 
+def lines_from_whole_files(files: DataFrame, root_path: str) -> DataFrame:
+    """Cut whole-file rows (``_file`` URI, ``_mtime_us``, ``_content``) into lines.
+
+    Works on batch and streaming DataFrames alike.
+    """
+    return _named_lines(files.mapInArrow(split_file_lines, LINE_SPLIT_SCHEMA), root_path)
+
+
 def whole_file_columns() -> list[Column]:
     """Columns of a whole-text scan that ``lines_from_whole_files`` expects."""
     return [
@@ -186,38 +208,62 @@ def whole_file_columns() -> list[Column]:
     ]
 
 
-def read_lines_with_offsets(
-    spark: SparkSession, path: str, max_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
+def _few_splits(spark: SparkSession, path: str) -> bool:
+    """Whether the files under ``path`` surely have at most ``MAX_BROADCAST_SPLITS`` splits.
+
+    Reads file sizes only."""
+    sizes = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files, size = sizes.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    jvm_conf = spark._jsparkSession.sessionState().conf()
+    least = max(1, min(jvm_conf.filesMaxPartitionBytes(), jvm_conf.filesOpenCostInBytes()))
+    return files + size // least <= MAX_BROADCAST_SPLITS
+
+
+def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines`` plus ``line_offset``, the byte offset of each line's
     start in its (decompressed) file.
 
-    Each file is read whole by one task, so files larger than
-    ``max_file_bytes`` are refused up front (a metadata-only scan of file
-    sizes); such files belong to ``read_lines``, which splits them.
+    Plain files are read in splits. A second scan adds up the bytes of each split,
+    which gives the offset of its first line; what a file has beyond its lines is a
+    byte-order mark. Compressed files cannot be split and are read whole, each by
+    one task, so one must hold less than 2 GB of text.
 
     Columns: ``src_path``, ``line_offset``, ``file_mtime``, ``value``.
     """
     root = qualified_root(spark, path)
-    largest = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .agg(F.max("length"))
-        .first()[0]
+    text = spark.read.format("text").option("recursiveFileLookup", "true")
+    packed = text.option("wholetext", "true").option("pathGlobFilter", "*.{gz,bz2,deflate,lz4,snappy,zst}").load(path)
+    packed = lines_from_whole_files(packed.select(*whole_file_columns()), root)
+
+    text = spark.read.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
+    file = F.col("_metadata.file_path")
+    records = text.load(path).where(~file.rlike(COMPRESSION_SUFFIX)).select(
+        file.alias("_file"),
+        F.unix_micros(F.col("_metadata.file_modification_time")).alias("_mtime_us"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("_content"),
+    )
+    splits = records.groupBy("_file", "_split", "_size").agg(F.sum(F.octet_length("_content")).alias("_bytes"))
+    whole_file = Window.partitionBy("_file")
+    earlier = whole_file.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "_file",
+        "_split",
+        F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_before"),
+        # the last line may lack its LF, so a mark leaves two or three bytes over
+        F.when(F.col("_size") - F.sum("_bytes").over(whole_file) >= 2, 3).otherwise(0).alias("_mark"),
     )
-    if largest is not None and largest > max_file_bytes:
-        raise ValueError(
-            f"a file under {path} has {largest} bytes, more than {max_file_bytes} that one task "
-            "reads whole for byte offsets; read it with read_lines, which splits files"
-        )
-    whole = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .load(path)
+    if _few_splits(spark, path):
+        splits = F.broadcast(splits)
+    lines = records.drop("_size").mapInArrow(split_part_lines, PART_SPLIT_SCHEMA)
+    place = F.col("_before") + F.col("line_offset")
+    # both scans cut the files alike unless the cluster grew or shrank in between
+    known = F.coalesce(place, F.raise_error(F.lit("files were split differently in two scans; run the job again")).cast("long"))
+    lines = lines.join(splits, ["_file", "_split"], "left").withColumn(
+        "line_offset", F.when(known > 0, known + F.col("_mark")).otherwise(known)
     )
-    return lines_from_whole_files(whole.select(*whole_file_columns()), root)
+    return _named_lines(lines, root).unionByName(packed)
 
 
 def write_lines(

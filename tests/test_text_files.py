@@ -130,10 +130,24 @@ def test_partitioned_output_numbers_lines_per_folder(spark, tmp_path):
         assert [r.value for r in rows] == sorted(r.value for r in rows)
 
 
-def test_offsets_reader_refuses_files_too_big_for_one_task(spark, tree):
-    with pytest.raises(ValueError) as err:
-        read_lines_with_offsets(spark, tree, max_file_bytes=8)
-    assert "read_lines" in str(err.value)
+@pytest.mark.parametrize("ending", [b"\n", b"\r\n", b"\r", b"\r\r\n"])
+@pytest.mark.parametrize("start", [b"", BOM])
+def test_offsets_are_right_across_splits(spark, tmp_path, ending, start):
+    body = start
+    want = []
+    for i in range(400):
+        text = b"" if i % 7 == 0 else b"line %d" % i * (i % 5 + 1)
+        want.append((0 if i == 0 else len(body), text.decode()))
+        body += text + ending
+        if ending == b"\r\r\n":  # a lone CR ends a line, CRLF then ends an empty one
+            want.append((len(body) - 2, ""))
+    (tmp_path / "one.txt").write_bytes(body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        df = read_lines_with_offsets(spark, str(tmp_path))
+        assert sorted((r.line_offset, r.value) for r in df.collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_empty_partitioned_output_reads_back_empty(spark, tmp_path):
