@@ -145,17 +145,17 @@ def duplicate_lines_by_edge(spark: SparkSession, folder: str) -> DataFrame:
     (lines whose exact text the same edge already delivered), resent copies
     included.
 
-    Both distinct counts are planned as aggregations on (edge, text) and
-    (edge, file) first, so a text repeated millions of times is one row per
-    task before the shuffle."""
-    lines = flow_lines(spark, folder).select("src_path", "value")
-    edge = F.regexp_extract("src_path", EDGE, 1)
-    tagged = lines.select(F.when(edge != "", edge).alias("edge"), "src_path", "value")
-    counted = tagged.groupBy("edge").agg(
-        F.count_distinct("src_path").alias("n_files"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("value").alias("n_distinct_lines"),
-    )
+    Files and texts are counted apart, each from its own distinct rows, so no
+    line is copied for a second distinct count and a text repeated millions of
+    times is one row per task before the shuffle."""
+    lines = flow_lines(spark, folder)
+    name = F.regexp_extract("src_path", EDGE, 1)
+    edge = F.when(name != "", name).alias("edge")
+    files = file_summary(lines).groupBy(edge).agg(F.count("src_path").alias("n_files"), F.sum("n_lines").alias("n_lines"))
+    texts = lines.select(edge, "value").distinct().groupBy(F.col("edge").alias("text_edge"))
+    counted = files.join(
+        texts.agg(F.count("value").alias("n_distinct_lines")), F.col("edge").eqNullSafe(F.col("text_edge"))
+    ).drop("text_edge")
     return counted.withColumn("repeated_lines", F.col("n_lines") - F.col("n_distinct_lines"))
 
 

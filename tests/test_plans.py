@@ -10,6 +10,7 @@ import io
 import pytest
 
 from flowtally.operators.parsing import parse_flows
+from flowtally.plans import deliveries as D
 from flowtally.plans import lines as L
 from flowtally.plans import records as R
 from flowtally.sources.tables import flow_lines
@@ -90,3 +91,7 @@ def test_per_phone_totals_shuffle_once(spark, sf0001):
 
     text = plan_text(phone_totals(flow_lines(spark, sf0001)))
     assert _exchanges(text) == (1, 0) and "partial_sum" in text
+
+
+def test_repeated_lines_are_counted_without_copying_rows(spark, sf0001):
+    assert "Expand" not in plan_text(D.duplicate_lines_by_edge(spark, sf0001))
