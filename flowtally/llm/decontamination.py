@@ -12,6 +12,8 @@
    on if all sampled positions agree in any repetition; the number of repetitions
    follows from the recall wanted.
 4. The exact word edit distance decides.
+
+Items of a few words are found only as they are: by the hash of their whole sequence.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.llm.storing import small_side, stored
-from flowtally.llm.words import WordHasher, alphanumeric, mix, run_hashes, slices, text_buffers
+from flowtally.llm.words import WordHasher, alphanumeric, character_kinds, mix, run_hashes, slices, text_buffers
 
 RUN = 3  # words in a run that places a window
-LEAST_WORDS = 8  # shorter items are ordinary phrases and are not looked for
+LEAST_WORDS = 8  # an edit makes another phrase of a shorter item, so it is looked for word for word
 SAMPLED = 2  # positions of a walk that must agree
 ITEMS_IN_BLOCK = 20_000  # items sent to the tasks at once
 MATCH_SCHEMA = "doc_id long, item_id long, start long, end long, edits int, n_words int"
@@ -87,6 +89,14 @@ def window_edits(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(begin[end]), end
 
 
+def entries(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of equal hashes, as places in ``wanted`` and in the sorted ``known``."""
+    low, high = np.searchsorted(known, wanted, "left"), np.searchsorted(known, wanted, "right")
+    times = high - low
+    before = np.cumsum(times) - times
+    return np.repeat(np.arange(wanted.size), times), np.repeat(low - before, times) + np.arange(times.sum())
+
+
 @dataclass
 class ItemIndex:
     """Benchmark items as word hashes, with the runs that place them and their sampled walks."""
@@ -100,10 +110,11 @@ class ItemIndex:
     run_item: np.ndarray
     run_place: np.ndarray
     walks: list[np.ndarray]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted sequence hashes, and their items
 
     @staticmethod
     def build(ids: list[int], texts: list[str], share: float, recall: float) -> ItemIndex:
-        hashes, _, _, rows = WordHasher(alphanumeric())(*text_buffers(pa.array(texts, pa.large_string())))
+        hashes, _, _, rows = WordHasher(alphanumeric(), character_kinds())(*text_buffers(pa.array(texts, pa.large_string())))
         length = np.diff(rows)
         runs = run_hashes(hashes, RUN)
         kinds, code, count = np.unique(runs, return_inverse=True, return_counts=True)
@@ -118,7 +129,14 @@ class ItemIndex:
         order = np.argsort(joined[0], kind="stable")
         walks = [walk_samples(hashes, rows[:-1], length, seed) for seed in range(repetitions(share, recall))]
         allowed = np.array([edits_allowed(n, share) for n in length.tolist()], dtype=int)
-        return ItemIndex(np.array(ids), hashes, rows[:-1], length, allowed, *(x[order] for x in joined), walks)
+        short = {}
+        for n in range(1, LEAST_WORDS):
+            own = np.flatnonzero(length == n)
+            if own.size:
+                whole = run_hashes(hashes, n)[rows[own]]
+                by_hash = np.argsort(whole, kind="stable")
+                short[n] = whole[by_hash], own[by_hash]
+        return ItemIndex(np.array(ids), hashes, rows[:-1], length, allowed, *(x[order] for x in joined), walks, short)
 
 
 class Matcher:
@@ -126,18 +144,17 @@ class Matcher:
 
     def __init__(self, index: ItemIndex):
         self.index = index
-        self.hasher = WordHasher(alphanumeric())
+        self.hasher = WordHasher(alphanumeric(), character_kinds())
         self.filter = np.zeros(1 << 22, dtype=bool)
-        self.filter[index.runs >> np.uint64(42)] = True
+        for hashes in (index.runs, *(whole for whole, _ in index.short.values())):
+            self.filter[hashes >> np.uint64(42)] = True
 
     def windows(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Item and first word of each window placed by a run that the item has too."""
         index, runs = self.index, run_hashes(words, RUN)
         at = np.flatnonzero(self.filter[runs >> np.uint64(42)])
-        low, high = np.searchsorted(index.runs, runs[at], "left"), np.searchsorted(index.runs, runs[at], "right")
-        times = high - low
-        at = np.repeat(at, times)
-        entry = np.repeat(low - np.concatenate([[0], np.cumsum(times)[:-1]]) if times.size else low, times) + np.arange(times.sum())
+        hit, entry = entries(index.runs, runs[at])
+        at = at[hit]
         item, start = index.run_item[entry], at - index.run_place[entry]
         row = np.searchsorted(rows, at, "right") - 1
         inside = (at + RUN <= rows[row + 1])
@@ -145,13 +162,27 @@ class Matcher:
         pairs = np.unique(np.stack([start[inside], item[inside]], axis=1), axis=0)
         return pairs[:, 1], pairs[:, 0]
 
+    def short_items(self, words: np.ndarray, rows: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """First place of each short item in each row, as edits (none) and bounds by (row, item)."""
+        found = {}
+        for n, (whole, items) in self.index.short.items():
+            runs = run_hashes(words, n)
+            at = np.flatnonzero(self.filter[runs >> np.uint64(42)])
+            hit, entry = entries(whole, runs[at])
+            at, item = at[hit], items[entry]
+            row = np.searchsorted(rows, at, "right") - 1
+            inside = at + n <= rows[row + 1]
+            at, item, row = at[inside], item[inside], row[inside]
+            first = np.unique(row * self.index.ids.size + item, return_index=True)[1]
+            for r, i, a in zip(row[first].tolist(), item[first].tolist(), at[first].tolist()):
+                found[r, i] = 0, a, a + n
+        return found
+
     def matches(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
         """(row, item, first byte, end byte, edits, words) of each item found in each row."""
         index = self.index
         words, firsts, ends, rows = self.hasher(data, bounds)
         item, start = self.windows(words, rows)
-        if not item.size:
-            return []
         row = np.searchsorted(rows, start, "right") - 1
         length = np.minimum(index.length[item], rows[row + 1] - start)
         near = np.zeros(item.size, dtype=bool)
@@ -160,7 +191,7 @@ class Matcher:
             own = np.flatnonzero(~near & (length == index.length[item]))
             near[own] = walk_samples(words, start[own], length[own], seed) == walks[item[own]]
         near |= length < index.length[item]
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best = self.short_items(words, rows)
         for i in np.flatnonzero(near).tolist():
             key = int(row[i]), int(item[i])
             if best.get(key, (1,))[0] == 0:
@@ -195,12 +226,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
     """Benchmark items that occur in documents with at most a ``share`` of their words edited.
 
     Words are runs of letters and digits, A-Z read as a-z, so layout, punctuation
-    and case do not hide an item. The items are a stated query set: they are held
+    and case do not hide an item. In scripts written without spaces, such as Chinese
+    or Thai, each character is a word. The items are a stated query set: they are held
     against every document in blocks of ``ITEMS_IN_BLOCK``.
 
     Returns one row per document and item found: ``doc_id``, ``item_id``, ``start``
     and ``end`` (code points, end exclusive), ``edits`` and ``n_words`` (the item's).
-    Items with fewer than ``LEAST_WORDS`` words or without text are not looked for;
+    Items with fewer than ``LEAST_WORDS`` words are found only without edits, at their
+    first place in a document. Items without words are not looked for;
     null and empty documents have no match. An item id that repeats is looked for
     with each of its texts.
     """

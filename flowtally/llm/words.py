@@ -7,7 +7,9 @@ string for any word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,18 @@ import pyarrow.compute as pc
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 17
 
+# What a character does in a text: stands between words, is part of one, or is one.
+BETWEEN, PART, ALONE = 0, 1, 2
+# First and last code points of scripts written without spaces between words: Thai and
+# Lao, Myanmar, Khmer, Tai Le to Khmer symbols, Tai Tham, Balinese, Javanese to Tai Viet,
+# kana and Han with their extensions.
+UNSPACED = [
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+    (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0x3005, 0x3007), (0x3021, 0x3029), (0x3031, 0x312F), (0x31A0, 0x31FF),
+    (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B2FF), (0x20000, 0x3FFFF),
+]
+JOINERS = "\u00ad\u200c\u200d\u2060"  # invisible characters inside words
+
 
 def space_separated() -> np.ndarray:
     """Byte table for words between white space (space, 0x09-0x0D), A-Z as a-z.
@@ -30,7 +44,9 @@ def space_separated() -> np.ndarray:
 
 
 def alphanumeric() -> np.ndarray:
-    """Byte table for runs of ASCII letters, digits and non-ASCII characters, A-Z as a-z."""
+    """Byte table for runs of ASCII letters, digits and non-ASCII characters, A-Z as a-z.
+
+    ``character_kinds`` tells the non-ASCII characters apart."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
     keep = np.zeros(256, dtype=bool)
@@ -39,6 +55,21 @@ def alphanumeric() -> np.ndarray:
     return table
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """``BETWEEN``, ``PART`` or ``ALONE`` for every code point.
+
+    Spaces, punctuation, symbols and control characters stand between words. Each
+    character of a script without spaces is a word of its own."""
+    kinds = np.full(0x110000, PART, np.uint8)
+    for first, last in UNSPACED:
+        kinds[first : last + 1] = ALONE
+    between = [p for p in range(0x20000) if unicodedata.category(chr(p)) in ("Cc", "Cf") or unicodedata.category(chr(p))[0] in "ZPS"]
+    kinds[between] = BETWEEN
+    kinds[[ord(c) for c in JOINERS]] = PART
+    return kinds
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (two multiply-and-shift steps)."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -72,10 +103,31 @@ def slices(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 class WordHasher:
     """Hashes every word of a buffer of texts; memory is bounded per megabyte of text."""
 
-    def __init__(self, table: np.ndarray):
-        self.table = table
+    def __init__(self, table: np.ndarray, kinds: np.ndarray | None = None):
+        """``table`` gives the value of each byte, 0 between words; ``kinds``, if given, says
+        what each non-ASCII character does (see ``character_kinds``)."""
+        self.table, self.kinds = table, kinds
         self.powers = self.inverses = np.zeros(0, np.uint64)
 
+    def _values(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Value of each byte, and the places where one word ends and the next may start."""
+        codes, edges = self.table[data], np.zeros(data.size + 1, dtype=bool)
+        for at in range(0, data.size if self.kinds is not None else 0, 1 << 20):
+            lead = np.flatnonzero(data[at : at + (1 << 20)] >= 0xC0) + at
+            head = data[lead]
+            width = 2 + (head >= 0xE0) + (head >= 0xF0)
+            point = head & (0x7F >> width).astype(np.uint8)
+            point = point.astype(np.int32)
+            for k in (1, 2, 3):
+                longer = width > k
+                point[longer] = point[longer] << 6 | data[lead[longer] + k] & 0x3F
+            kind = self.kinds[point]
+            alone, between = kind == ALONE, kind == BETWEEN
+            edges[lead[alone]] = edges[lead[alone] + width[alone]] = True
+            for k in range(4):
+                codes[lead[between & (width > k)] + k] = 0
+        return codes, edges
+
     def _cover(self, n: int) -> None:
         if n > self.powers.size:
             n = max(n, _SEGMENT)
@@ -84,17 +136,17 @@ class WordHasher:
             up[0] = down[0] = 1
             self.powers, self.inverses = np.cumprod(up), np.cumprod(down)
 
-    def _end_of_segment(self, data: np.ndarray, bounds: np.ndarray, at: int) -> int:
+    def _end_of_segment(self, codes: np.ndarray, edges: np.ndarray, bounds: np.ndarray, at: int) -> int:
         """A place between words about one segment after ``at``."""
         end, step = at + _SEGMENT, _SEGMENT
-        if end >= data.size:
-            return data.size
+        if end >= codes.size:
+            return codes.size
         row = int(bounds[np.searchsorted(bounds, end, side="right") - 1])
-        gaps = np.flatnonzero(self.table[data[at:end]] == 0)
+        gaps = np.flatnonzero((codes[at:end] == 0) | edges[at + 1 : end + 1])
         cut = max(row, at + int(gaps[-1]) + 1 if gaps.size else 0)
         while cut <= at:  # one word fills the segment: look for its end
             row = int(bounds[np.searchsorted(bounds, end, side="right")])
-            gaps = np.flatnonzero(self.table[data[end : end + step]] == 0)
+            gaps = np.flatnonzero((codes[end : end + step] == 0) | edges[end + 1 : end + step + 1])
             if gaps.size or row <= end + step:
                 cut = min(row, end + int(gaps[0]) + 1 if gaps.size else row)
             end += step
@@ -105,14 +157,15 @@ class WordHasher:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hash, first byte and end byte of each word, and the index of each row's first word."""
         hashes, firsts, ends = [], [], []
+        values, edges = self._values(data)
         at = 0
         while at < data.size:
-            end = self._end_of_segment(data, bounds, at)
-            codes = self.table[data[at:end]]
+            end = self._end_of_segment(values, edges, bounds, at)
+            codes = values[at:end]
             n = codes.size
             self._cover(n)
             inside = codes != 0
-            edge = np.zeros(n + 1, dtype=bool)
+            edge = edges[at : end + 1].copy()
             low, high = np.searchsorted(bounds, [at, end], side="left")
             edge[bounds[low:high] - at] = True
             opens, closes = inside.copy(), inside.copy()

@@ -148,6 +148,21 @@ def test_benchmark_items_are_found_with_edits(spark, docs, empty):
     assert find_benchmark_items(empty, benchmark).count() == find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    items = ["What is love?", "水的沸点是多少度？", "ภาษาไทยเขียนอย่างไร", "Yes", "...", "one two three four five six seven eight nine"]
+    texts = [
+        "So: what IS love, what is love", "what is the love", "我想知道，水的沸点是多少度？谢谢。", "水的冰点是多少克？", "ถาม:ภาษาไทยเขียนอย่างไรครับ",
+        "one\u00a0two\u2003three four—five six “seven” eight nine", "yesterday", "漢" * 200_000 + "水的沸点是多少度",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (texts[r["doc_id"]][r["start"] : r["end"]], r["edits"]) for r in find_benchmark_items(table, benchmark).collect()}
+    assert found == {
+        (0, 0): ("what IS love", 0), (2, 1): ("水的沸点是多少度", 0), (4, 2): (items[2], 0),
+        (5, 5): (texts[5], 0), (7, 1): ("水的沸点是多少度", 0),
+    }
+
+
 def test_secrets_are_found_and_masked(spark, docs, empty):
     # credentials made up for this test
     key, digest, novel = "AKIA" + "Z9" * 9, "0f" * 14, "q7Xk2Vz9LmP4tRw8Yb3NcD6s"
