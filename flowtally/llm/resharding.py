@@ -7,7 +7,7 @@ optimum is found in one pass: each shard keeps what fits, and what is left over
 fills the gaps in order, over at most (old + new) transfers.
 
 Rows travel in blocks (a hash of the id within the old shard), which are dealt to
-the transfers largest first. Only files that take part in a transfer are rewritten.
+the transfers largest first, each transfer taking its own bytes. Only files that take part in a transfer are rewritten.
 """
 
 from __future__ import annotations
@@ -53,30 +53,37 @@ def transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int],
 def deal_blocks(blocks: list[tuple[int, int, int]], flow: dict[tuple[int, int], int], capacities: list[int]) -> dict[tuple[int, int], int]:
     """New shard of each block (old shard, block, bytes).
 
-    The largest blocks go first, each along the transfer to the shard with the most
-    room. A block too large for all of them goes to the shard with the most room of
-    all, so that sizes stay near equal."""
-    targets: dict[int, list[int]] = {}
-    for i, j in flow:
-        targets.setdefault(i, []).append(j)
-    room = list(capacities)
-    everywhere = [(-free, j) for j, free in enumerate(room)]
-    heaps = {i: [(-room[j], j) for j in own] for i, own in targets.items()}
-    for heap in (everywhere, *heaps.values()):
+    The largest blocks go first. A block stays if the bytes that stay still have room
+    for it, else it takes its old shard's transfer with the most bytes left. The few
+    blocks that fit no transfer whole go last, to the shards with the most room, so
+    that sizes stay near equal."""
+    staying, leaving = {}, {}
+    for (i, j), size in flow.items():
+        if i == j:
+            staying[i] = size
+        else:
+            leaving.setdefault(i, []).append((-size, j))
+    for heap in leaving.values():
         heapq.heapify(heap)
-
-    def roomiest(heap: list[tuple[int, int]]) -> int:
-        while -heap[0][0] != room[heap[0][1]]:  # this room has been used through another heap
-            heapq.heapreplace(heap, (-room[heap[0][1]], heap[0][1]))
-        return heap[0][1]
-
-    place = {}
+    room, place, rest = list(capacities), {}, []
     for old, block, size in sorted(blocks, key=lambda b: (-b[2], b[0], b[1])):
-        j = roomiest(heaps[old])
-        if room[j] < size:
-            j = roomiest(everywhere)
+        left, j = leaving[old][0] if old in leaving else (0, 0)
+        if staying.get(old, 0) >= size:
+            staying[old] -= size
+            j = old
+        elif -left >= size:
+            heapq.heapreplace(leaving[old], (left + size, j))
+        else:
+            rest.append((old, block, size))
+            continue
         room[j] -= size
         place[old, block] = j
+    roomiest = [(-free, j) for j, free in enumerate(room)]
+    heapq.heapify(roomiest)
+    for old, block, size in rest:
+        used, j = roomiest[0]
+        heapq.heapreplace(roomiest, (used + size, j))
+        place[old, block] = j
     return place
 
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from flowtally.llm import byte_bpe, id_planes
 from flowtally.llm.decontamination import find_benchmark_items, without_benchmark_items
 from flowtally.llm.near_duplicates import near_duplicates, without_near_duplicates
-from flowtally.llm.resharding import reshard, row_bytes, transfers
+from flowtally.llm.resharding import deal_blocks, equal_capacities, reshard, row_bytes, transfers
 from flowtally.llm.secrets import find_secrets, mask_secrets
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string, row string"
@@ -197,6 +197,21 @@ def test_transfers_move_the_fewest_bytes():
     assert [sum(n for (_, j), n in flow.items() if j == k) for k in range(4)] == [5, 5, 5, 4]
 
 
+def test_blocks_move_hardly_more_than_the_fewest_bytes():
+    rng = random.Random(6)
+    scale = [rng.randrange(900, 1100) for _ in range(40)]
+    blocks = [(i, b, scale[i] * rng.randrange(80, 120)) for i in range(40) for b in range(500)]
+    sizes = [sum(size for i, _, size in blocks if i == old) for old in range(40)]
+    capacities = equal_capacities(sum(sizes), 40)
+    flow = transfers(sizes, capacities)
+    place = deal_blocks(blocks, flow, capacities)
+    fewest = sum(n for (i, j), n in flow.items() if i != j)
+    largest = max(size for _, _, size in blocks)
+    assert sum(size for i, b, size in blocks if place[i, b] != i) <= fewest + 40 * largest
+    filled = [sum(size for i, b, size in blocks if place[i, b] == new) for new in range(40)]
+    assert max(filled) - min(filled) <= largest
+
+
 def test_resharding_an_empty_table(spark, empty, tmp_path):
     empty.write.parquet(str(tmp_path / "old"))
     assert reshard(spark, str(tmp_path / "old"), 4, str(tmp_path / "new")).count() == 0
