@@ -5,7 +5,8 @@ access key id, and a long hexadecimal string. A fourth search finds other secret
 long unbroken strings close to a sensitive word are compressed by zstandard,
 primed with a dictionary of common identifiers and the text around them. Names,
 paths and repeated strings cost few further bytes; a random secret costs nearly
-all of its own.
+all of its own. A secret that is wrapped is
+followed over its lines, and a private key is one secret from its first to its last line.
 """
 
 from __future__ import annotations
@@ -25,6 +26,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key|credential|private|bearer|auth", re.IGNORECASE | re.ASCII)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LINE_END = r"(?:\r?\n|\r|(?:\\r)?\\n)"  # also as written inside quoted strings
+NEXT_LINE = re.compile(rf"[\x20\t]*{LINE_END}(?:\s|\\[nrt])*([A-Za-z0-9+/_=-]{{20,}})")
+KEY = re.compile(
+    rf"BEGIN\x20(?:[A-Z0-9]+\x20){{0,4}}PRIVATE\x20KEY(?:\x20BLOCK)?\x20?-{{4,5}}(?:\s|\\[nrt])*"
+    rf"(?:[A-Za-z-]+:\x20[^\r\n\\]*{LINE_END}(?:\s|\\[nrt])*)*"
+)
+KEY_LINES = re.compile(r"[A-Za-z0-9+/=\s\\]*")
 REACH = 60  # characters after a sensitive word in which a candidate may start
 AROUND = 1000  # characters of text on each side that prime the compressor
 NOVEL = 0.7  # compressed bytes per character from which a string is novel
@@ -64,22 +72,47 @@ def novelty(candidate: str, before: str, after: str) -> float:
     return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
 
 
+def is_novel(candidate: str, before: str, after: str) -> bool:
+    """Whether ``candidate`` is too hard to compress for a word or name."""
+    return not candidate.isalpha() and novelty(candidate, before, after) >= NOVEL
+
+
 def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Incompressible strings near a sensitive word that no pattern has found."""
-    spans, done = [], 0
+    """Private keys, and incompressible strings near a sensitive word that no pattern has found."""
+    spans: list[tuple[int, int, int]] = []
+
+    def reported(start: int, end: int) -> bool:
+        """Whether the string is a secret; adds its span if it is a new one."""
+        if any(a < end and start < b for a, _, b in (*known, *spans)):
+            return True
+        if is_novel(text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND]):
+            spans.append((start, 3, end))
+            return True
+        return False
+
+    def follow(end: int) -> int:
+        """End of the secrets that go on in the lines after ``end``."""
+        while (line := NEXT_LINE.match(text, end)) and reported(*line.span(1)):
+            end = line.end()
+        return end
+
+    for key in KEY.finditer(text) if "PRIVATE KEY" in text else ():
+        lines = KEY_LINES.match(text, key.end())
+        body = re.sub(r"\\[nrt]|\s", "", lines.group())
+        if text.startswith("-", lines.end()):
+            if len(body) >= 20 and is_novel(body, "", ""):
+                end = key.end() + len(re.sub(r"(?:\\[nrt]|\s)+\Z", "", lines.group()))
+                spans.append((key.end(), 3, end))
+        elif (first := CANDIDATE.match(text, key.end())) and reported(*first.span()):
+            follow(first.end())  # cut short: as far as its lines go
+    done = 0
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(word.end(), done), min(len(text), word.end() + REACH + 512)):
-            if m.start() > word.end() + REACH:
-                break
-            done = m.end()
-            if m.end() == word.end() + REACH + 512:  # the string goes on: take all of it
-                m = CANDIDATE.match(text, m.start())
-                done = m.end()
-            if any(a < m.end() and m.start() < b for a, _, b in known) or m.group().isalpha():
-                continue
-            around = text[max(0, m.start() - AROUND) : m.start()], text[m.end() : m.end() + AROUND]
-            if novelty(m.group(), *around) >= NOVEL:
-                spans.append((m.start(), 3, m.end()))
+        reach = word.end() + REACH
+        # a string that starts within reach has its first 20 characters before this end
+        while near := CANDIDATE.search(text, max(word.end(), done), reach + 20):
+            done = CANDIDATE.match(text, near.start()).end()
+            if reported(near.start(), done):
+                done = follow(done)
     return spans
 
 
@@ -95,7 +128,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end) of every whole text.
 
     Positions are code points, the end exclusive. Kinds: ``assign``, ``access``,
-    ``hex`` by pattern, ``novel`` by compression. A null or empty text has none."""
+    ``hex`` by pattern, ``novel`` by compression, where a whole private key is one
+    span and any other wrapped secret has one for each line. A null or empty text has none."""
 
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -17,7 +18,7 @@ from flowtally.llm import byte_bpe, id_planes
 from flowtally.llm.decontamination import find_benchmark_items, without_benchmark_items
 from flowtally.llm.near_duplicates import near_duplicates, without_near_duplicates
 from flowtally.llm.resharding import deal_blocks, equal_capacities, reshard, row_bytes, transfers
-from flowtally.llm.secrets import find_secrets, mask_secrets
+from flowtally.llm.secrets import find_secrets, mask_secrets, secret_spans
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string, row string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -177,6 +178,32 @@ def test_secrets_are_found_and_masked(spark, docs, empty):
     assert mask_secrets(docs).columns == docs.columns and mask_secrets(empty).count() == 0
 
 
+def made_up(letters: str, length: int, seed: int = 0) -> str:
+    """A random string that stands for a credential in a test."""
+    return "".join(random.Random(seed).choices(letters, k=length))
+
+
+def masked(text: str) -> str:
+    for _, start, end in reversed(secret_spans(text)):
+        text = text[:start] + "*" + text[end:]
+    return text
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", " "])
+@pytest.mark.parametrize("head", ["", "Proc-Type: 4,ENCRYPTED\n\n"])
+def test_every_line_of_a_private_key_is_a_secret(line_end, head):
+    body = made_up(string.ascii_letters + string.digits + "+/", 64 * 24 + 7)  # no real key
+    lines = line_end.join([*(body[i : i + 64] for i in range(0, len(body), 64))])
+    begin, end = f"-----BEGIN RSA PRIVATE KEY-----{line_end}{head}", f"{line_end}-----END RSA PRIVATE KEY-----"
+    assert masked(f"see {begin}{lines}{end} ok") == f"see {begin}*{end} ok"
+
+
+def test_wrapped_secrets_are_followed():
+    first, second, third = (made_up(string.ascii_letters + string.digits, 64, i) for i in range(3))  # made up
+    assert masked(f"credential\n{first}\n  {second}\n{third}\nand more text") == "credential\n*\n  *\n*\nand more text"
+    assert masked(f"-----BEGIN PRIVATE KEY-----\n{first}\n{second}\n{third}") == "-----BEGIN PRIVATE KEY-----\n*\n*\n*"
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_resharding_balances_bytes_and_keeps_rows(spark, docs, tmp_path, files):
     rows = docs.unionByName(docs.withColumn("doc_id", F.col("doc_id") + 100)).where("length(text) < 6000 or text is null")
