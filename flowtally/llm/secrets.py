@@ -4,14 +4,17 @@ Three patterns find the usual forms: a value assigned to a secret-like name, an
 access key id, and a long hexadecimal string. A fourth search finds other secrets:
 long unbroken strings close to a sensitive word are compressed by zstandard,
 primed with a dictionary of common identifiers and the text around them. Names,
-paths and repeated strings cost few further bytes; a random secret costs nearly
-all of its own. A secret that is wrapped is
+paths and repeated strings cost few further bytes; a random secret costs about as
+much as any random string of its length and alphabet. A secret that is wrapped is
 followed over its lines, and a private key is one secret from its first to its last line.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -35,7 +38,15 @@ KEY = re.compile(
 KEY_LINES = re.compile(r"[A-Za-z0-9+/=\s\\]*")
 REACH = 60  # characters after a sensitive word in which a candidate may start
 AROUND = 1000  # characters of text on each side that prime the compressor
-NOVEL = 0.7  # compressed bytes per character from which a string is novel
+NOVEL = 0.7  # share of a random string's compressed bytes from which a string is novel
+ORDINARY = 0.7  # share of usual letter pairs from which a string of letters is made of words
+# After each letter, those that often follow it in English, German, French, Spanish and Dutch words.
+FOLLOWERS = (
+    "abcdfgilmnprstuvy baeiloru caehiklortu daeiorsu eabcdeghilmnprstuvx faefilortu gaehilnrsu haeilnort iabcdefglmnoprstv "
+    "kaeinot ladeilostuy mabeimopu nacdefgiknostu obcdfglmnoprstuvw paefhiloprtu qu rabcdefgiklmnorstu sacehikopstu "
+    "taehilorstuz uabcdfegilmnprst vaeio waehio xpti yos zeui"
+)
+USUAL_PAIRS = {letters[0] + after for letters in FOLLOWERS.split() for after in letters[1:]}
 # Common identifiers of configuration files and code.
 IDENTIFIERS = (
     "access account address application argument authentication authorization bucket certificate client "
@@ -63,18 +74,41 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def novelty(candidate: str, before: str, after: str) -> float:
-    """Compressed bytes that ``candidate`` adds, per byte, given the text around it."""
-    prime = (IDENTIFIERS + " " + after + " " + before).encode("utf-8", "replace")
+def added_bytes(candidate: str, around: str) -> int:
+    """Compressed bytes that ``candidate`` adds, given common identifiers and the text around it."""
+    prime = (IDENTIFIERS + " " + around).encode("utf-8", "replace")
     primed = zstandard.ZstdCompressionDict(prime, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_dict_id=False)
-    data = candidate.encode()
-    return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
+    return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
+
+
+def alphabet(candidate: str) -> str:
+    """The characters that ``candidate`` seems to be drawn from."""
+    own = set(candidate)
+    for digits in (string.digits, string.digits + "abcdef", string.digits + "ABCDEF"):
+        if own <= set(digits):
+            return digits
+    kinds = [k for k in (string.ascii_lowercase, string.ascii_uppercase, string.digits) if own & set(k)]
+    return "".join(kinds) + "".join(sorted(own & set("+/_=-")))
+
+
+@lru_cache(maxsize=10_000)
+def random_bytes(letters: str, length: int) -> int:
+    """Compressed bytes of a random string."""
+    return added_bytes("".join(random.Random(length).choices(letters, k=length)), "")
 
 
 def is_novel(candidate: str, before: str, after: str) -> bool:
-    """Whether ``candidate`` is too hard to compress for a word or name."""
-    return not candidate.isalpha() and novelty(candidate, before, after) >= NOVEL
+    """Whether ``candidate`` is about as hard to compress as a random string.
+
+    Long words can be new to the text too, so a string of letters only must also
+    have other letter pairs than words have."""
+    if candidate.isalpha():
+        lower = candidate.lower()
+        usual = sum(a + b in USUAL_PAIRS for a, b in zip(lower, lower[1:]))
+        if usual >= ORDINARY * (len(lower) - 1):
+            return False
+    return added_bytes(candidate, after + " " + before) >= NOVEL * random_bytes(alphabet(candidate), len(candidate))
 
 
 def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:

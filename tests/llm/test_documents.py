@@ -204,6 +204,22 @@ def test_wrapped_secrets_are_followed():
     assert masked(f"-----BEGIN PRIVATE KEY-----\n{first}\n{second}\n{third}") == "-----BEGIN PRIVATE KEY-----\n*\n*\n*"
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_lowercase, "0123456789ABCDEF", string.digits])
+@pytest.mark.parametrize("length", [20, 96, 128, 500])
+def test_random_strings_of_any_alphabet_are_secrets(letters, length):
+    found = sum(masked(f"bearer {made_up(letters, length, i)} end") == "bearer * end" for i in range(200))  # made up
+    assert found >= 197
+
+
+def test_long_words_are_no_secrets():
+    words = (
+        "Geschwindigkeitsbegrenzungen Rechtsschutzversicherungsgesellschaften internationalization counterrevolutionaries "
+        "anticonstitutionnellement UsernamePasswordAuthenticationFilter SimpleUrlAuthenticationSuccessHandler " + "x" * 40
+    )
+    for word in words.split():
+        assert secret_spans(f"the author of {word} said") == [], word
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_resharding_balances_bytes_and_keeps_rows(spark, docs, tmp_path, files):
     rows = docs.unionByName(docs.withColumn("doc_id", F.col("doc_id") + 100)).where("length(text) < 6000 or text is null")
