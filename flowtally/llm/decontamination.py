@@ -18,14 +18,14 @@ Items of a few words are found only as they are: by the hash of their whole sequ
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.storing import small_side, stored
 from flowtally.llm.words import WordHasher, alphanumeric, character_kinds, mix, run_hashes, slices, text_buffers
 
 RUN = 3  # words in a run that places a window
@@ -264,7 +264,29 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
     return found
 
 
-def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns kept."""
-    leaking = stored(find_benchmark_items(docs, benchmark).select("doc_id").distinct(), "leaking")
-    return docs.join(small_side(leaking), "doc_id", "left_anti").select(docs.columns)
+def _clean(text: Column, index: ItemIndex) -> Column:
+    """Whether each text holds no item of ``index``."""
+
+    @F.arrow_udf("boolean")
+    def clean(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = Matcher(index)
+        for column in columns:
+            data, bounds = text_buffers(column)
+            kept = np.ones(len(column), dtype=bool)
+            for first, last in slices(bounds, 1 << 20):
+                part = bounds[first : last + 1]
+                found = matcher.matches(data[part[0] : part[-1]], part - part[0])
+                kept[[first + match[0] for match in found]] = False
+            yield pa.array(kept)
+
+    return clean(text)
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, recall: float = 0.99) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; all columns kept.
+
+    Items are found as in ``find_benchmark_items``. Each row is judged by its own
+    text, whatever its ``doc_id``."""
+    for ids, texts in _blocks(benchmark):
+        docs = docs.where(_clean(F.col("text"), ItemIndex.build(ids, texts, share, recall)))
+    return docs

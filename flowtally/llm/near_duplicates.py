@@ -228,6 +228,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates, all columns kept."""
-    dropped = stored(near_duplicates(docs, percent, shingle_words).where(~F.col("kept")).select("doc_id").distinct(), "dropped")
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row left of each group of near duplicates, all columns kept.
+
+    The row with the smallest ``doc_id`` stays, one without an id only if no row of
+    its group has one. Rows are told apart by a key of their own, so ids may repeat."""
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*(F.col(f"`{n}`") for n in docs.columns)).alias("row"))
+    keyed = stored(keyed, "rows")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), percent, shingle_words)
+    others = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("key"), "component_id"), "others")
+    members = others.unionByName(others.select(F.col("component_id").alias("key"), "component_id").distinct())
+    named = keyed.select("key", F.col("row.doc_id").alias("id")).join(small_side(members), "key")
+    named = stored(named, "members")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key"))
+    staying = named.groupBy("component_id").agg(first.alias("first")).select("first.key")
+    dropped = stored(named.join(small_side(staying), "key", "left_anti").select("key"), "dropped")
+    return keyed.join(small_side(dropped), "key", "left_anti").select("row.*")

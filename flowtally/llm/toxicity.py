@@ -20,11 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.llm.labelled import fetch_texts, fold, sample_ids
-from flowtally.llm.storing import small_side, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)  # lengths of the word beginnings that count as features
@@ -144,18 +143,25 @@ def train_toxicity(
     return fit(positive["text"].tolist(), unlabelled["text"].tolist(), prior)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every whole text.
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """Score of each whole text, 0 to 1, higher is more toxic."""
 
-    A null or empty text has no features and scores as ordinary clean text."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.scores(texts.fillna("")))
 
-    return docs.select("doc_id", score("text").alias("score"))
+    return score(text)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every whole text.
+
+    A null or empty text has no features and scores as ordinary clean text."""
+    return docs.select("doc_id", toxicity(F.col("text"), model).alias("score"))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more; all columns kept."""
-    rejected = stored(score_toxicity(docs, model).where(F.col("score") >= threshold).select("doc_id").distinct(), "toxic")
-    return docs.join(small_side(rejected), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that score ``threshold`` or more; all columns kept.
+
+    Each row is judged by its own text, whatever its ``doc_id``."""
+    return docs.where(toxicity(F.col("text"), model) < threshold)

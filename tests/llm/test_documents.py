@@ -19,6 +19,7 @@ from flowtally.llm.decontamination import find_benchmark_items, without_benchmar
 from flowtally.llm.near_duplicates import near_duplicates, without_near_duplicates
 from flowtally.llm.resharding import deal_blocks, equal_capacities, reshard, row_bytes, transfers
 from flowtally.llm.secrets import find_secrets, mask_secrets, secret_spans
+from flowtally.llm.toxicity import ToxicityModel, without_toxic
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string, row string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -86,6 +87,17 @@ def test_one_document_of_each_group_stays(docs, empty):
     assert without_near_duplicates(empty).count() == 0
 
 
+def test_filters_judge_rows_without_or_with_repeated_ids(spark):
+    item, clean = " ".join(words(9, 40)), [" ".join(words(20 + i, 50)) for i in range(3)]
+    rows = [(None, item), (1, item), (1, clean[0]), (None, clean[1]), (None, clean[1]), (2, clean[2]), (2, clean[2]), (None, clean[2])]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = lambda found: sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str)
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert left(without_benchmark_items(table, benchmark)) == sorted(rows[2:], key=str)
+    assert left(without_toxic(table, ToxicityModel({item.split()[0]: 9.0}, -5.0))) == sorted(rows[2:], key=str)
+    assert left(without_near_duplicates(table)) == sorted([rows[1], rows[2], rows[3], rows[5]], key=str)
+
+
 def test_byte_bpe_equals_the_library(docs, empty):
     path = byte_bpe.default_rank_file()
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
