@@ -7,9 +7,10 @@ almost only zeros and all planes compress well. Each plane is compressed by
 zstandard. The index at the end of the file says where each plane lies, so that
 any block can be read alone.
 
-Layout: magic, planes of all blocks, document ids and lengths (compressed int64),
-index (compressed int64: the bytes of each plane), four int64 (bytes of ids, of
-lengths and of index, number of ids), magic.
+Layout: magic, planes of all blocks, document ids, null marks and lengths (compressed
+int64; a document without an id has 0 and the mark 1), index (compressed int64: the
+bytes of each plane), five int64 (bytes of ids, of marks, of lengths and of index,
+number of ids), magic.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ from pyspark.sql import functions as F
 
 from flowtally.llm.storing import stored
 
-MAGIC = b"IDPLANE1"
+MAGIC = b"IDPLANE2"
 BLOCK = 1 << 16  # ids in a block
 PLANES = 4
+TAIL = 5 * 8 + len(MAGIC)  # bytes after the index
 
 
 def shuffle_planes(ids: np.ndarray) -> list[bytes]:
@@ -53,6 +55,7 @@ class PlaneWriter:
     def __init__(self, stream):
         self.stream, self.held, self.waiting = stream, [], 0
         self.doc_ids: list[int] = []
+        self.nulls: list[bool] = []
         self.lengths: list[int] = []
         self.index: list[int] = []
         stream.write(MAGIC)
@@ -66,8 +69,9 @@ class PlaneWriter:
                 self.index.append(len(plane))
         self.held, self.waiting = [ids[whole:]], ids.size - whole
 
-    def add(self, doc_id: int, ids: np.ndarray) -> None:
-        self.doc_ids.append(doc_id)
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        self.doc_ids.append(doc_id or 0)
+        self.nulls.append(doc_id is None)
         self.lengths.append(ids.size)
         self.held.append(ids)
         self.waiting += ids.size
@@ -76,26 +80,26 @@ class PlaneWriter:
 
     def close(self) -> None:
         self._flush(last=True)
-        parts = [zstandard.compress(np.array(x, "<i8").tobytes(), 3) for x in (self.doc_ids, self.lengths, self.index)]
+        parts = [zstandard.compress(np.array(x, "<i8").tobytes(), 3) for x in (self.doc_ids, self.nulls, self.lengths, self.index)]
         for part in parts:
             self.stream.write(part)
         self.stream.write(np.array([*map(len, parts), sum(self.lengths)], "<i8").tobytes() + MAGIC)
 
 
-def read_planes(file) -> Iterator[tuple[int, np.ndarray]]:
+def read_planes(file) -> Iterator[tuple[int | None, np.ndarray]]:
     """Documents of a file as (doc_id, ids), in order; holds one block and one document."""
     end = file.size() if callable(file.size) else file.size
-    file.seek(end - 40)
-    tail = file.read(40)
-    if tail[32:] != MAGIC:
+    file.seek(end - TAIL)
+    tail = file.read(TAIL)
+    if tail[-len(MAGIC) :] != MAGIC:
         raise ValueError("not a file of id planes, or cut short")
-    *sizes, total = np.frombuffer(tail[:32], "<i8").tolist()
-    file.seek(end - 40 - sum(sizes))
-    doc_ids, lengths, index = (np.frombuffer(zstandard.decompress(file.read(n)), "<i8") for n in sizes)
+    *sizes, total = np.frombuffer(tail[: -len(MAGIC)], "<i8").tolist()
+    file.seek(end - TAIL - sum(sizes))
+    doc_ids, nulls, lengths, index = (np.frombuffer(zstandard.decompress(file.read(n)), "<i8") for n in sizes)
     file.seek(len(MAGIC))
     blocks = (join_planes([file.read(int(n)) for n in index[at : at + PLANES]]) for at in range(0, index.size, PLANES))
     held = np.zeros(0, "<u4")
-    for doc_id, length in zip(doc_ids.tolist(), lengths.tolist()):
+    for doc_id, null, length in zip(doc_ids.tolist(), nulls.tolist(), lengths.tolist()):
         parts, missing = [], length
         while missing > held.size:
             parts.append(held)
@@ -103,7 +107,7 @@ def read_planes(file) -> Iterator[tuple[int, np.ndarray]]:
             held = next(blocks)
         parts.append(held[:missing])
         held = held[missing:]
-        yield doc_id, np.concatenate(parts)
+        yield None if null else doc_id, np.concatenate(parts)
 
 
 # Place before the ASCII marks that end a word after a Latin letter or digit; the tokenizer
@@ -169,6 +173,7 @@ class WordEncoder:
 def write_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1) -> list[tuple[str, int]]:
     """Encode every whole text and write the ids in ascending order of doc_id.
 
+    Documents without a doc_id come first.
     Each id sequence ends with ``end_id``; a null or empty text is that id alone.
     ``folder`` is a URI or an absolute path that all executors can write to. A task
     that runs twice writes two files; only the files returned belong to the result.
@@ -196,8 +201,10 @@ def write_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1
             stream.close()
             yield pa.RecordBatch.from_pydict({"name": [name], "n_ids": [sum(writer.lengths)]})
 
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # the text's hash spreads documents without an id, or with the same one, over several files
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     files = stored(ordered.mapInArrow(write, "name string, n_ids long"), "id-files")
     return [(r["name"], r["n_ids"]) for r in files.orderBy("name").collect()]
 
@@ -215,7 +222,7 @@ def read_ids(
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for name, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                rows: list[tuple[int, int, int, int]] = []
+                rows: list[tuple[int | None, int, int, int]] = []
                 with store.open_input_file(f"{root}/{name}") as file:
                     for doc_id, ids in read_planes(file):
                         rows.append((doc_id, start, ids.size, digest(ids)))

@@ -142,6 +142,19 @@ def test_id_files_hold_the_library_ids_in_order(spark, docs, empty, tmp_path):
     assert id_planes.read_ids(spark, folder, id_planes.write_ids(empty, path, folder)).count() == 0
 
 
+def test_id_files_hold_documents_without_an_id_first(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [(0, "zero"), (None, "without an id"), (-3, "below zero"), (None, None)]
+    folder = (tmp_path / "ids").as_uri()
+    files = id_planes.write_ids(spark.createDataFrame(texts, "doc_id long, text string"), path, folder)
+    rows = sorted(id_planes.read_ids(spark, folder, files).collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in rows] == [None, None, -3, 0]
+    assert [r["start"] for r in rows] == [sum(r["n_tokens"] for r in rows[:i]) for i in range(4)]
+    library = Tokenizer.from_file(path)
+    lengths = [len(library.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in texts]
+    assert sorted(r["n_tokens"] for r in rows[:2]) == sorted([lengths[1], lengths[3]])
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 70_001, dtype=np.uint64).astype("<u4")
     assert (id_planes.join_planes(id_planes.shuffle_planes(ids)) == ids).all()
