@@ -33,11 +33,9 @@ from flowtally.sources.storage import _fs_and_path, require_absent
 
 # File-name endings of compression codecs the text source decompresses.
 COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
-# Lines per output part file; keeps part files bounded when read back whole.
+# Lines per output part file.
 LINES_PER_FILE = 1_000_000
-# Largest per-file table that read_numbered_lines broadcasts to its lines.
-MAX_BROADCAST_FILES = 200_000
-# Largest table of split sizes that read_lines_with_offsets broadcasts to the lines.
+# Largest table of splits that is broadcast to the lines read.
 MAX_BROADCAST_SPLITS = 200_000
 
 _BOM = b"\xef\xbb\xbf"
@@ -309,37 +307,35 @@ def read_numbered_lines(
 
     ``pos`` is the 1-based line number over the part files in name order,
     counted separately per ``by`` folder key (for ``area=N`` folders).
-    Each part file is read whole, which ``write_lines`` keeps bounded;
-    line counts are a property of the files, so positions are stable.
+    Files are read in splits, so one may have any size. A second scan counts the
+    lines of each split, which gives the position of its first line.
     """
     by = list(by or [])
-    whole = spark.read.format("text").option("wholetext", "true").load(path)
-    missing = [c for c in by if c not in whole.columns]
-    if missing:
+    text = spark.read.format("text").option("lineSep", "\n").load(path)
+    if any(c not in text.columns for c in by):
         # no rows were written, so there are no key folders to read keys from
         keys = ", ".join(f"{c} int" for c in by)
         return spark.createDataFrame([], f"{keys}, pos long, value string")
-    pieces = F.split(F.col("value"), "\n")
-    files = whole.select(
+    split = ["_file", "_split", "_part"]
+    row = F.monotonically_increasing_id()
+    lines = text.select(
         *by,
+        "value",
         F.col("_metadata.file_path").alias("_file"),
-        # the text sink ends every line with LF, so the last piece is empty
-        F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0))).alias("_lines"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.spark_partition_id().alias("_part"),
+        row.alias("_row"),
     )
-    counts = files.select(*by, "_file", F.size("_lines").cast("long").alias("_n"))
+    splits = lines.groupBy(*by, *split).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
     # by number, since names pad task numbers to five digits and file counters to three only
     numbers = [F.regexp_extract("_file", part, 1).try_cast("long") for part in (r"part-(\d+)[^/]*$", r"-c(\d+)[^/-]*$")]
-    order = Window.partitionBy(*by).orderBy(*numbers, "_file")
-    counts = counts.withColumn(
-        "_before",
-        F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_file", "_before")
-    if counts.count() <= MAX_BROADCAST_FILES:
-        counts = F.broadcast(counts)
-    lines = files.select(*by, "_file", F.posexplode("_lines").alias("_i", "value"))
-    return lines.join(counts, "_file").select(
-        *by, (F.col("_before") + F.col("_i") + 1).alias("pos"), "value"
-    )
+    earlier = Window.partitionBy(*by).orderBy(*numbers, "_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(*split, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    if _few_splits(spark, path):
+        splits = F.broadcast(splits)
+    # both scans cut the files alike unless the cluster grew or shrank in between
+    known = F.coalesce(F.col("_before"), F.raise_error(F.lit("files were split differently in two scans; run the job again")).cast("long"))
+    return lines.join(splits, split, "left").select(*by, (known + F.col("_row") - F.col("_first") + 1).alias("pos"), "value")
 
 
 # Task-side functions in this module are shipped to executors by value, so the

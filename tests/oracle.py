@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("flow_lines", "flow_records", "prefix_areas")
+TABLES = ("flow_lines", "flow_records", "prefix_areas", "edge_lines", "edge_manifest", "number_plan", "erasure_requests")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
