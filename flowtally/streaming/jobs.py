@@ -82,7 +82,8 @@ def landing_lines(
     return lines_from_whole_files(whole.select(*whole_file_columns()), qualified_root(spark, landing))
 
 
-def _start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a stream that keeps its progress in ``checkpoint``; by default it ends after the files at hand."""
     writer = df_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -167,7 +168,7 @@ def phone_totals_stream(
     records = parse_flows(landing_lines(spark, landing, max_files_per_trigger, options), on_error="drop")
     totals = _running_totals(records, ["phone"])
     writer = totals.writeStream.outputMode("update").foreachBatch(_changelog_writer(output))
-    return _start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger)
 
 
 def area_totals_stream(
@@ -183,7 +184,7 @@ def area_totals_stream(
     records = parse_flows(lines, on_error="drop").withColumn("area", area_of_key("phone"))
     totals = _running_totals(records, ["area"])
     writer = totals.writeStream.outputMode("update").foreachBatch(_changelog_writer(output))
-    return _start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger)
 
 
 def record_counts_stream(
@@ -201,7 +202,7 @@ def record_counts_stream(
         F.count_if(F.col("reason").isNull()).alias("valid_rows"),
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(output))
-    return _start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger)
 
 
 def quarantine_stream(
@@ -219,9 +220,9 @@ def quarantine_stream(
     records = parse_flows(landing_lines(spark, landing, max_files_per_trigger, options), on_error="drop", keep=LINE_KEY)
     labelled = label_lines(landing_lines(spark, landing, max_files_per_trigger, options))
     rejects = labelled.where(F.col("reason").isNotNull()).select(*LINE_KEY, "value", "reason")
-    q1 = _start(records.writeStream.format("parquet").option("path", records_out),
+    q1 = start(records.writeStream.format("parquet").option("path", records_out),
                 f"{checkpoint}/records", trigger)
-    q2 = _start(rejects.writeStream.format("parquet").option("path", quarantine_out),
+    q2 = start(rejects.writeStream.format("parquet").option("path", quarantine_out),
                 f"{checkpoint}/quarantine", trigger)
     return q1, q2
 
@@ -236,7 +237,7 @@ def distinct_records_stream(
     records = parse_flows(landing_lines(spark, landing, max_files_per_trigger, options), on_error="drop")
     fresh = with_total(records.dropDuplicates(RECORD))
     writer = fresh.writeStream.format("parquet").option("path", output)
-    return _start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger)
 
 
 def _republish(output: str):
@@ -265,7 +266,7 @@ def sorted_records_stream(
     records = parse_flows(landing_lines(spark, landing, max_files_per_trigger, options), on_error="drop")
     fresh = records.dropDuplicates(RECORD)
     writer = fresh.writeStream.outputMode("append").foreachBatch(_republish(output))
-    return _start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger)
 
 
 def latest_snapshot(spark: SparkSession, output: str) -> str | None:
