@@ -18,6 +18,7 @@ from flowtally.llm.labelled import fold
 from flowtally.llm.language import identify_languages, train_languages
 from flowtally.llm.near_duplicates import near_duplicates
 from flowtally.llm.neighbours import nearest
+from flowtally.llm.ngram_join import ngram_components
 from flowtally.llm.quality import score_quality, train_quality
 from flowtally.llm.resharding import reshard, row_bytes
 from flowtally.llm.secrets import find_secrets, span_text
@@ -107,3 +108,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def ngram_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by sharing at least 90 % of their three-word n-grams."""
+    return ngram_components(_table(spark, folder, "documents"), percent=90, words=3)
