@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.llm import byte_bpe, id_planes
+from flowtally.llm.collocations import collocations
+from flowtally.llm.conversation_trie import conversation_trie, share_openings
 from flowtally.llm.decontamination import find_benchmark_items
 from flowtally.llm.labelled import fold
 from flowtally.llm.language import identify_languages, train_languages
@@ -113,3 +115,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents connected by sharing at least 90 % of their three-word n-grams."""
     return ngram_components(_table(spark, folder, "documents"), percent=90, words=3)
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def conversation_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of the prefix trie of conversations with shared openings."""
+    return conversation_trie(share_openings(_table(spark, folder, "conversations")))
