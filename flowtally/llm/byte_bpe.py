@@ -19,6 +19,7 @@ import base64
 import hashlib
 import heapq
 import os
+import re
 import sys
 import unicodedata
 
@@ -37,6 +38,10 @@ LETTER, NUMBER, OTHER, TWO, THREE, SPACE, LAST_SPACE, LAST_BLANK, BREAK = range(
 FREE, JOINED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACE, ONE_LEFT, TWO_LEFT = range(8)
 CACHED_PIECES = 250_000
 ROWS_DECODED = 500  # rows whose decoded bytes a task holds at once
+TOKENS_DECODED = 1 << 16  # tokens of a text that are decoded at once
+PART = 1 << 18  # characters of a text that are encoded at once, if it can be cut
+# A blank between two Latin letters always starts a piece, and nothing after it changes those before.
+CUT = re.compile("(?<=[a-z]) (?=[a-z])")
 # White space of the Unicode standard.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 # Letters and numbers of Unicode 16, for Python versions whose tables end earlier.
@@ -210,6 +215,15 @@ class Encoder:
         return [b"".join(ids[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
 
 
+def parts_of(text: str) -> list[str]:
+    """A long text cut where pieces start, so that its parts can be encoded apart."""
+    parts, at = [], 0
+    while len(text) - at > PART and (cut := CUT.search(text, at + PART)):
+        parts.append(text[at : cut.start()])
+        at = cut.start()
+    return [*parts, text[at:]]
+
+
 def _encoding(ranks: dict[bytes, int]):
     """Turns batches of (doc_id, text) into small batches of (doc_id, ids, offsets)."""
 
@@ -220,7 +234,11 @@ def _encoding(ranks: dict[bytes, int]):
         for batch in batches:
             _, bounds = text_buffers(batch.column(1))
             for first, last in slices(bounds, 1 << 18):
-                ids = encoder(batch.column(1).slice(first, last - first).to_pylist())
+                texts = batch.column(1).slice(first, last - first).to_pylist()
+                if last - first == 1:
+                    ids = [b"".join(encoder([part])[0] for part in parts_of(texts[0]))]
+                else:
+                    ids = encoder(texts)
                 offsets = [np.cumsum(lengths[np.frombuffer(i, "<u4")], dtype=np.uint32).astype("<u4").tobytes() for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())],
@@ -265,13 +283,16 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
 
 def decode_ids(ids: bytes, offsets: bytes, table: np.ndarray, begins: np.ndarray) -> bytes:
-    """Bytes of packed ids: each token's bytes are copied to its place, all at once."""
-    tokens, ends = np.frombuffer(ids, "<u4"), np.frombuffer(offsets, "<u4").astype(np.int64)
-    if not tokens.size:
-        return b""
-    lengths = np.diff(ends, prepend=0)
-    source = np.repeat(begins[tokens] - (ends - lengths), lengths) + np.arange(ends[-1])
-    return table[source].tobytes()
+    """Bytes of packed ids: the bytes of many tokens at once are copied to their places."""
+    tokens, ends = np.frombuffer(ids, "<u4"), np.frombuffer(offsets, "<u4")
+    parts, before = [], 0
+    for at in range(0, tokens.size, TOKENS_DECODED):
+        own = ends[at : at + TOKENS_DECODED].astype(np.int64) - before
+        lengths = np.diff(own, prepend=0)
+        source = np.repeat(begins[tokens[at : at + TOKENS_DECODED]] - (own - lengths), lengths) + np.arange(own[-1])
+        parts.append(table[source].tobytes())
+        before += int(own[-1])
+    return b"".join(parts)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:

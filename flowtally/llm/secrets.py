@@ -14,7 +14,6 @@ from __future__ import annotations
 import random
 import re
 import string
-from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -60,6 +59,9 @@ IDENTIFIERS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789 application/json http://www. https://"
 )
 
+# Compressed bytes of random strings, by alphabet and length.
+MEASURED: dict[tuple[str, int], int] = {}
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -92,10 +94,13 @@ def alphabet(candidate: str) -> str:
     return "".join(kinds) + "".join(sorted(own & set("+/_=-")))
 
 
-@lru_cache(maxsize=10_000)
 def random_bytes(letters: str, length: int) -> int:
-    """Compressed bytes of a random string."""
-    return added_bytes("".join(random.Random(length).choices(letters, k=length)), "")
+    """Compressed bytes of a random string; remembers those it has measured."""
+    if (letters, length) not in MEASURED:
+        if len(MEASURED) >= 10_000:
+            MEASURED.clear()
+        MEASURED[letters, length] = added_bytes("".join(random.Random(length).choices(letters, k=length)), "")
+    return MEASURED[letters, length]
 
 
 def is_novel(candidate: str, before: str, after: str) -> bool:
@@ -114,13 +119,18 @@ def is_novel(candidate: str, before: str, after: str) -> bool:
 def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Private keys, and incompressible strings near a sensitive word that no pattern has found."""
     spans: list[tuple[int, int, int]] = []
+    taken = bytearray(len(text))  # characters inside a span
+
+    def add(start: int, end: int) -> None:
+        spans.append((start, 3, end))
+        taken[start:end] = b"\1" * (end - start)
 
     def reported(start: int, end: int) -> bool:
         """Whether the string is a secret; adds its span if it is a new one."""
-        if any(a < end and start < b for a, _, b in (*known, *spans)):
+        if taken.find(1, start, end) >= 0:
             return True
         if is_novel(text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND]):
-            spans.append((start, 3, end))
+            add(start, end)
             return True
         return False
 
@@ -130,13 +140,15 @@ def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
             end = line.end()
         return end
 
+    for start, _, end in known:
+        taken[start:end] = b"\1" * (end - start)
     for key in KEY.finditer(text) if "PRIVATE KEY" in text else ():
         lines = KEY_LINES.match(text, key.end())
         body = re.sub(r"\\[nrt]|\s", "", lines.group())
         if text.startswith("-", lines.end()):
             if len(body) >= 20 and is_novel(body, "", ""):
                 end = key.end() + len(re.sub(r"(?:\\[nrt]|\s)+\Z", "", lines.group()))
-                spans.append((key.end(), 3, end))
+                add(key.end(), end)
         elif (first := CANDIDATE.match(text, key.end())) and reported(*first.span()):
             follow(first.end())  # cut short: as far as its lines go
     done = 0
@@ -163,7 +175,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Positions are code points, the end exclusive. Kinds: ``assign``, ``access``,
     ``hex`` by pattern, ``novel`` by compression, where a whole private key is one
-    span and any other wrapped secret has one for each line. A null or empty text has none."""
+    span and any other wrapped secret has one for each line. Compression judges strings
+    that start within ``REACH`` characters after a sensitive word, and what they go on
+    with in the next lines. A null or empty text has none."""
 
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +54,6 @@ def alphanumeric() -> np.ndarray:
     return table
 
 
-@cache
 def character_kinds() -> np.ndarray:
     """``BETWEEN``, ``PART`` or ``ALONE`` for every code point.
 
