@@ -25,9 +25,9 @@ from flowtally.llm.storing import small_side, stored
 from flowtally.llm.words import WordHasher, mix, slices, text_buffers
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-WORDS_IN_STRIPES = 2_000_000  # words of which a task builds stripes at once
-ENTRIES_HELD = 4_000_000  # stripe entries that a task gathers before it merges them
-BYTES_IN_GROUP = 16 << 20  # text per group of stripes; its merged entries fit in a task
+WORDS_IN_STRIPES = 700_000  # words of which a task builds stripes at once
+ENTRIES_HELD = 1_500_000  # stripe entries that a task gathers before it merges them
+BYTES_IN_GROUP = 8 << 20  # text per group of stripes; its merged entries fit in a task
 PARTS = 16  # parts of a stripe, by next word
 FILTER_BITS = 26  # the filter of frequent pairs has 2**26 bits, 8 MB, for any corpus
 
