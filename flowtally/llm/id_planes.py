@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import uuid
 import zlib
 from array import array
@@ -132,7 +133,7 @@ class WordEncoder:
     Latin letters only needs no normalising or splitting and goes to the tokenizer's
     BPE model directly; any other part takes the tokenizer's whole way."""
 
-    CACHED = 450_000
+    CACHED = 225_000  # words of each of two generations
 
     def __init__(self, tokenizer_json: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
@@ -144,6 +145,16 @@ class WordEncoder:
         self.characters = byte_characters()
         self.end = np.array([end_id], "<u4").tobytes()
         self.seen: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # the last generation, from which words in use are taken over
+
+    @staticmethod
+    def of_process(tokenizer_json: str, end_id: int) -> WordEncoder:
+        """The encoder that this Python process keeps for all of its tasks."""
+        key = zlib.crc32(tokenizer_json.encode()), end_id
+        kept = getattr(sys, "_word_encoder", (None, None))
+        if kept[0] != key:
+            kept = sys._word_encoder = key, WordEncoder(tokenizer_json, end_id)
+        return kept[1]
 
     def _learn(self, words: list[str]) -> None:
         others = []
@@ -164,9 +175,12 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         parts = [self._parts(t) for t in texts]
         wanted = set().union(*parts)
-        if len(self.seen) + len(wanted) > self.CACHED:
-            self.seen.clear()
-        self._learn([w for w in wanted if w not in self.seen])
+        if len(self.seen) > self.CACHED:
+            self.before, self.seen = self.seen, {}
+        new = wanted.difference(self.seen)
+        known = new.intersection(self.before)
+        self.seen.update((w, self.before[w]) for w in known)
+        self._learn(list(new - known))
         return [np.frombuffer(b"".join(map(self.seen.__getitem__, words)) + self.end, "<u4") for words in parts]
 
 
@@ -184,7 +198,7 @@ def write_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1
     def write(batches):
         from pyspark import TaskContext
 
-        encoder, store, stream, writer = WordEncoder(tokenizer_json, end_id), None, None, None
+        encoder, store, stream, writer = WordEncoder.of_process(tokenizer_json, end_id), None, None, None
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for at in range(0, len(texts), 200):
