@@ -16,6 +16,9 @@ BROADCAST_ROWS = 500_000
 # Bytes of rows that Spark hands to Python at once; bounds a task's memory for long texts.
 BATCH_KEY, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
+# Bytes of a Parquet row group; a task holds one in memory when it writes, and one column of it when it reads.
+ROW_GROUP = 16 << 20
+
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
@@ -34,7 +37,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a re-read, not a recomputation."""
     folder = fresh_folder(df.sparkSession, label)
     with small_batches(df.sparkSession):
-        df.write.parquet(folder)
+        df.write.option("parquet.block.size", ROW_GROUP).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
