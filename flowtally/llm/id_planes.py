@@ -201,14 +201,14 @@ def write_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1
         encoder, store, stream, writer = WordEncoder.of_process(tokenizer_json, end_id), None, None, None
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for at in range(0, len(texts), 200):
+            for at in range(0, len(texts), 1000):
                 if writer is None:
                     store, root = fs.FileSystem.from_uri(folder)
                     store.create_dir(root)
                     name = f"ids-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.planes"
                     stream = store.open_output_stream(f"{root}/{name}")
                     writer = PlaneWriter(stream)
-                for doc_id, ids in zip(batch.column(0)[at : at + 200].to_pylist(), encoder(texts[at : at + 200])):
+                for doc_id, ids in zip(batch.column(0)[at : at + 1000].to_pylist(), encoder(texts[at : at + 1000])):
                     writer.add(doc_id, ids)
         if writer:
             writer.close()
