@@ -231,7 +231,12 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: i
     """``docs`` with one row left of each group of near duplicates, all columns kept.
 
     The row with the smallest ``doc_id`` stays, one without an id only if no row of
-    its group has one. Rows are told apart by a key of their own, so ids may repeat."""
+    its group has one. Ids may repeat or be null; rows are then told apart by a key of their own."""
+    ids = docs.groupBy(F.col("doc_id").cast("long").alias("id")).count()
+    if ids.where("count > 1 or id is null").isEmpty():  # the ids tell the rows apart, so no copy of the rows is needed
+        groups = near_duplicates(docs, percent, shingle_words)
+        dropped = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id")), "dropped")
+        return docs.join(small_side(dropped), F.col("doc_id").cast("long") == F.col("_dropped_id"), "left_anti")
     keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*(F.col(f"`{n}`") for n in docs.columns)).alias("row"))
     keyed = stored(keyed, "rows")
     groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), percent, shingle_words)
