@@ -85,10 +85,8 @@ def operator_settlement_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- expected-rows SQL (DuckDB) over views named like the tables -----------------
 
 _BARE_SQL = r"""regexp_replace(trim(translate(phone, '０１２３４５６７８９', '0123456789'), ' '), '^(\+86|0)', '')"""
-NUMBERED_ROWS_SQL = rf"""
-SELECT *, CASE WHEN regexp_full_match({_BARE_SQL}, '1[0-9]{{10}}') THEN {_BARE_SQL} ELSE phone END AS number
-FROM ({FLOW_TABLE_JOB_SQL})
-"""
+NUMBER_SQL = f"CASE WHEN regexp_full_match({_BARE_SQL}, '1[0-9]{{10}}') THEN {_BARE_SQL} ELSE phone END"
+NUMBERED_ROWS_SQL = f"SELECT *, {NUMBER_SQL} AS number FROM ({FLOW_TABLE_JOB_SQL})"
 SUMS_SQL = """count(*) AS n_lines, CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
        CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS total_flow"""
 SUBSCRIBER_USAGE_JOB_SQL = f"""

@@ -34,13 +34,13 @@ LATE_COLUMNS = "src_path string, line_offset long, day date, phone string, up_fl
 AT_THE_END = -1
 
 
-def _read(spark: SparkSession, path: str, columns: str) -> DataFrame:
+def read_state(spark: SparkSession, path: str, columns: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], columns)
     return spark.read.schema(columns).parquet(path)
 
 
-def _append(rows: DataFrame, path: str, batch_id: int, *split: str) -> None:
+def append_batch(rows: DataFrame, path: str, batch_id: int, *split: str) -> None:
     numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
     numbered.write.mode("append").partitionBy(*split, "batch_id").parquet(path)
 
@@ -54,14 +54,14 @@ def first_copies(lines: DataFrame, state: str, batch_id: int) -> DataFrame:
         F.min(F.struct("file_mtime", "src_path")).alias("file")
     ).select("delivery", "file.src_path", "file.file_mtime", "day")
     days = [row.day for row in lines.select("day").distinct().collect()]  # calendar days, so few
-    seen = _read(spark, state, DELIVERY_COLUMNS).where(day_in(days) & (F.col("batch_id") < batch_id))
+    seen = read_state(spark, state, DELIVERY_COLUMNS).where(day_in(days) & (F.col("batch_id") < batch_id))
     new = arrived.join(seen.select("delivery"), "delivery", "left_anti")
-    _append(new, state, batch_id, "day")
+    append_batch(new, state, batch_id, "day")
     return file_names(new, ["src_path"])
 
 
 def _closed(spark: SparkSession, output: str, batch_id: int) -> list[dt.date]:
-    published = _read(spark, f"{output}/days", DAY_COLUMNS).where(F.col("batch_id") < batch_id)
+    published = read_state(spark, f"{output}/days", DAY_COLUMNS).where(F.col("batch_id") < batch_id)
     return [row.day for row in published.select("day").distinct().collect()]  # one row per calendar day
 
 
@@ -69,7 +69,7 @@ def _publish(spark: SparkSession, checkpoint: str, output: str, days: list[dt.da
     """Sum up ``days`` over all batches so far and append them to the published days."""
     if not days:
         return
-    sums = _read(spark, f"{checkpoint}/sums", SUM_COLUMNS).where(day_in(days)).distinct()
+    sums = read_state(spark, f"{checkpoint}/sums", SUM_COLUMNS).where(day_in(days)).distinct()
     phones = with_sums(sums, ["day", "phone"], F.col("n_lines"))
     totals = phones.groupBy("day").agg(
         F.count("*").alias("n_phones"),
@@ -77,7 +77,7 @@ def _publish(spark: SparkSession, checkpoint: str, output: str, days: list[dt.da
         F.sum("up_flow").alias("up_flow"),
         F.sum("down_flow").alias("down_flow"),
     )
-    _append(totals.withColumn("total_flow", F.col("up_flow") + F.col("down_flow")), f"{output}/days", batch_id)
+    append_batch(totals.withColumn("total_flow", F.col("up_flow") + F.col("down_flow")), f"{output}/days", batch_id)
 
 
 def _open_days(spark: SparkSession, checkpoint: str, closed: list[dt.date]) -> list[dt.date]:
@@ -101,8 +101,8 @@ def _close_days(checkpoint: str, output: str):
             on_time = F.col("file_mtime") < F.date_add("day", 1).cast("timestamp_ntz")
             on_time = F.coalesce(on_time, F.lit(False)) & ~day_in(closed)
             late = valid.where(~on_time).select(*LINE_KEY, "day", "phone", "up_flow", "down_flow")
-            _append(late, f"{output}/late", batch_id)
-            _append(with_sums(valid.where(on_time), ["day", "phone"], F.lit(1)), f"{checkpoint}/sums", batch_id, "day")
+            append_batch(late, f"{output}/late", batch_id)
+            append_batch(with_sums(valid.where(on_time), ["day", "phone"], F.lit(1)), f"{checkpoint}/sums", batch_id, "day")
             over = [day for day in _open_days(spark, checkpoint, closed) if day < latest.date()]
             _publish(spark, checkpoint, output, over, batch_id)
         finally:
@@ -133,9 +133,9 @@ def close_remaining_days(spark: SparkSession, checkpoint: str, output: str) -> N
 
 def closed_days(spark: SparkSession, output: str) -> DataFrame:
     """The published days: ``day, n_phones, n_lines, up_flow, down_flow, total_flow``."""
-    return _read(spark, f"{output}/days", DAY_COLUMNS).drop("batch_id").distinct()
+    return read_state(spark, f"{output}/days", DAY_COLUMNS).drop("batch_id").distinct()
 
 
 def late_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines set aside: ``src_path, line_offset, day, phone, up_flow, down_flow``."""
-    return _read(spark, f"{output}/late", LATE_COLUMNS).drop("batch_id").distinct()
+    return read_state(spark, f"{output}/late", LATE_COLUMNS).drop("batch_id").distinct()
