@@ -16,8 +16,7 @@ Published outputs never delete anything:
   snapshot that later reads start from, so reads do not grow with history.
 * Record and quarantine outputs use Spark's parquet file sink, whose commit
   log makes appends exactly-once.
-* The ordered record list is republished after each batch as a new snapshot
-  folder; ``latest_snapshot`` picks the newest complete one.
+* The ordered record list has a module of its own, ``sorted_list``.
 
 For large key counts, run the session with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -33,22 +32,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.areas import area_of_key
 from flowtally.operators.parsing import label_lines, parse_flows
-from flowtally.operators.records import format_lines, with_total
-from flowtally.plans.jobs import sorted_records
+from flowtally.operators.records import with_total
 from flowtally.sources.storage import list_names, path_exists
-from flowtally.sources.text import (
-    lines_from_whole_files,
-    qualified_root,
-    read_numbered_lines,
-    whole_file_columns,
-    write_lines,
-)
+from flowtally.sources.text import lines_from_whole_files, qualified_root, whole_file_columns
 
 RECORD = ["phone", "up_flow", "down_flow"]
 LINE_KEY = ["src_path", "line_offset"]
-SNAPSHOTS = "snapshots"
 COMPACTED = "_compacted"
-SEEN_RECORDS = "records"
 # A century: files are read whatever their modification time.
 ANY_AGE = "36500d"
 
@@ -238,49 +228,3 @@ def distinct_records_stream(
     fresh = with_total(records.dropDuplicates(RECORD))
     writer = fresh.writeStream.format("parquet").option("path", output)
     return start(writer, checkpoint, trigger)
-
-
-def _republish(output: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        """Add the batch's new records, then write the whole ordered list anew."""
-        spark = batch.sparkSession
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            f"{output}/{SEEN_RECORDS}"
-        )
-        seen = spark.read.parquet(f"{output}/{SEEN_RECORDS}").select(*RECORD)
-        ordered = format_lines(sorted_records(seen, "distinct"))
-        snapshot = f"{output}/{SNAPSHOTS}/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        write_lines(ordered, snapshot)
-
-    return publish
-
-
-def sorted_records_stream(
-    spark: SparkSession, landing: str, checkpoint: str, output: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
-    options: dict[str, str] | None = None,
-) -> StreamingQuery:
-    """Keep the sort job's ordered, deduplicated list current: new distinct
-    records are appended to ``output/records`` and the whole ordered list is
-    rewritten as a new snapshot after each batch."""
-    records = parse_flows(landing_lines(spark, landing, max_files_per_trigger, options), on_error="drop")
-    fresh = records.dropDuplicates(RECORD)
-    writer = fresh.writeStream.outputMode("append").foreachBatch(_republish(output))
-    return start(writer, checkpoint, trigger)
-
-
-def latest_snapshot(spark: SparkSession, output: str) -> str | None:
-    """Folder of the newest complete snapshot of a sorted-records stream."""
-    base = f"{output}/{SNAPSHOTS}"
-    for name in sorted(list_names(spark, base), reverse=True):
-        if path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            return f"{base}/{name}"
-    return None
-
-
-def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """``pos, value`` of the newest complete snapshot."""
-    snapshot = latest_snapshot(spark, output)
-    if snapshot is None:
-        raise FileNotFoundError(f"no complete snapshot under {output}")
-    return read_numbered_lines(spark, snapshot)

@@ -89,18 +89,6 @@ def test_distinct_records_stream_drops_repeats(spark, tmp_path, paths):
     ]
 
 
-def test_sorted_records_stream_republishes(spark, tmp_path, paths):
-    chk, out = paths
-    run_twice(tmp_path, lambda landing: S.sorted_records_stream(spark, landing, chk, out))
-    got = [r.value for r in S.read_latest_snapshot(spark, out).orderBy("pos").collect()]
-    assert got == [
-        "13700000002\t10\t20\t30",
-        "13600000001\t5\t5\t10",
-        "15000000005\t3\t4\t7",
-        "13600000001\t1\t2\t3",
-    ]
-
-
 def test_compaction_keeps_the_newest_rows(spark, tmp_path, paths):
     chk, out = paths
     landing = str(tmp_path / "landing")
