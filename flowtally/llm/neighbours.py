@@ -7,7 +7,7 @@ to its longest matching prefixes, then ascends in all trees together, one bit at
 time, until the subtrees hold enough candidates. Their exact cosines decide.
 
 Vectors are dealt to blocks of bounded size, each with a forest of its own, and the
-query set is held against all blocks, part by part.
+queries to parts. Every part meets every block in a group of its own.
 """
 
 from __future__ import annotations
@@ -38,6 +38,13 @@ def read_vectors(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(right)[good], values[good]
 
 
+def usable_vectors(rows: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and values of the usable vectors of a table."""
+    parts = [(np.asarray(b.column("vec_id")), *read_vectors(b.column("embedding"), size)) for b in rows.to_batches()]
+    ids = [ids[places] for ids, places, _ in parts]
+    return np.concatenate([np.zeros(0, np.int64), *ids]), np.concatenate([np.zeros((0, size)), *(v for *_, v in parts)])
+
+
 def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Cosines in double precision; equal vectors always get equal values."""
     products = (vectors * query).sum(axis=1)
@@ -96,17 +103,6 @@ class PrefixForest:
                 yield q, int(rows[i]), float(scores[i])
 
 
-def _parts(queries: DataFrame):
-    rows = []
-    for row in queries.toLocalIterator():
-        rows.append(row)
-        if len(rows) == QUERIES_IN_PART:
-            yield rows
-            rows = []
-    if rows:
-        yield rows
-
-
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, breadth: float = BREADTH) -> DataFrame:
     """The ``k`` nearest vectors by cosine for every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -115,32 +111,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, breadth: float =
     length than most, or that hold null or non-finite components take no part.
     Equal scores go to the smaller id; with fewer candidates, all are returned.
     """
-    spark = vectors.sparkSession
-    result = "query_id long, vec_id long, score double"
-    points = vectors.where("vec_id is not null and embedding is not null").select(F.col("vec_id").cast("long"), "embedding")
+    usable = "vec_id is not null and embedding is not null"
+    points, asked = (t.where(usable).select(F.col("vec_id").cast("long"), "embedding") for t in (vectors, queries))
     common = points.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size, total = (common["size"], common["count"]) if common else (0, 0)
-    dealt = points.repartition(max(1, math.ceil(total / ROWS_IN_BLOCK)), F.xxhash64("vec_id"))
-    found = spark.createDataFrame([], result)
-    for part in _parts(queries.where("vec_id is not null and embedding is not null").select("vec_id", "embedding")):
-        lists = pa.array([r["embedding"] for r in part], pa.list_(pa.float64()))
-        places, wanted = read_vectors(lists, size)
-        own = np.array([r["vec_id"] for r in part], dtype=np.int64)[places]
-
-        def search(batches, wanted=wanted, own=own):
-            ids, values = [], []
-            for batch in batches:
-                rows, usable = read_vectors(batch.column(1), size)
-                ids.append(np.asarray(batch.column(0))[rows])
-                values.append(usable)
-            if not ids or not sum(map(len, ids)) or not len(wanted):
-                return
-            ids = np.concatenate(ids)
-            hits = list(PrefixForest(np.concatenate(values)).search(wanted, own, ids, k, breadth))
-            if hits:
-                q, row, score = map(np.array, zip(*hits))
-                yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(ids[row]), pa.array(score)], names=["query_id", "vec_id", "score"])
-
-        found = found.unionByName(dealt.mapInArrow(search, result))
+    blocks, parts = (max(1, math.ceil(n / most)) for n, most in ((total, ROWS_IN_BLOCK), (asked.count(), QUERIES_IN_PART)))
+
+    def search(_, block: pa.Table, part: pa.Table) -> pa.Table:
+        (ids, values), (own, wanted) = (usable_vectors(t, size) for t in (block, part))
+        hits = PrefixForest(values).search(wanted, own, ids, k, breadth) if len(ids) and len(own) else ()
+        q, row, score = np.array(list(hits), dtype=float).reshape(-1, 3).T
+        return pa.table({"query_id": own[q.astype(int)], "vec_id": ids[row.astype(int)], "score": score})
+
+    def dealt(rows: DataFrame, own: str, groups: int, other: str, others: int) -> DataFrame:
+        """Each row in its own group, once for every group of the other side."""
+        met = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
+        return rows.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias(own), met)
+
+    met = [dealt(points, "block", blocks, "part", parts), dealt(asked, "part", parts, "block", blocks)]
+    pairs = [rows.groupBy("block", "part") for rows in met]
+    found = pairs[0].cogroup(pairs[1]).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

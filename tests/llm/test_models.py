@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowtally.llm import neighbours
 from flowtally.llm.labelled import fold
 from flowtally.llm.language import identify_languages, train_languages
 from flowtally.llm.neighbours import nearest
@@ -78,3 +79,17 @@ def test_nearest_vectors(spark):
     assert got[100] == [99, 101, 102, 103, 104]
     few = table.where("vec_id < 3")
     assert nearest(few, few.where("vec_id = 0")).count() == 2 and nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_search_in_many_blocks_and_parts(spark, monkeypatch):
+    points = np.random.default_rng(9).standard_normal((400, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+
+    def found():
+        rows = nearest(table, table.where("vec_id % 10 = 0"), k=3, breadth=100).collect()
+        return sorted((r["query_id"], r["rank"], r["vec_id"]) for r in rows)
+
+    whole = found()
+    monkeypatch.setattr(neighbours, "ROWS_IN_BLOCK", 70)
+    monkeypatch.setattr(neighbours, "QUERIES_IN_PART", 15)
+    assert found() == whole and len(whole) == 120
