@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.llm.labelled import fold, sample_ids
+from flowtally.operators.ordering import with_position
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 5  # characters of the longest n-grams
@@ -133,8 +134,8 @@ def train_languages(
     seen = docs.where((fold(F.col("doc_id"), folds) != held_out) & F.col("lang").isNotNull())
     chosen = seen.select("doc_id", "text", "lang").join(F.broadcast(sample_ids(seen.select("doc_id"), most_docs)), "doc_id")
     words = chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    rank = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = words.groupBy("lang", "word").count().withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= most_words)
+    ranked = with_position(words.groupBy("lang", "word").count(), [F.desc("count"), F.asc("word")], within=["lang"], name="rank")
+    top = ranked.where(F.col("rank") <= most_words)  # a language's words are ranked by many tasks
     rows = top.select("lang", "word", "count").orderBy("word", "lang").toPandas()
     languages = sorted(rows["lang"].unique())
     counts: dict[str, np.ndarray] = {}
