@@ -142,7 +142,9 @@ def fit(texts: list[str], labels: np.ndarray, most_tokens: int = 5000) -> Qualit
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, most_docs: int = 6000) -> QualityModel:
-    """Fit on at most ``most_docs`` labelled documents outside the fold ``held_out``."""
+    """Fit on at most ``most_docs`` labelled documents outside the fold ``held_out``.
+
+    Their texts are taken up to ``labelled.SAMPLE_BYTES``."""
     seen = labels.where((fold(F.col("doc_id"), folds) != held_out) & F.col("quality").isNotNull())
     rows = fetch_texts(docs, sample_ids(seen.select("doc_id", "quality").dropDuplicates(["doc_id"]), most_docs))
     return fit(rows["text"].tolist(), rows["quality"].to_numpy(dtype=float))

@@ -130,15 +130,16 @@ def fit(
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, folds: int = 5, most_positive: int = 2000, most_unlabelled: int = 5000
 ) -> ToxicityModel:
-    """Fit on at most ``most_positive`` confirmed toxic documents and ``most_unlabelled`` others.
+    """Fit on at most ``most_positive`` confirmed toxic documents and ``most_unlabelled`` of any kind.
 
-    Documents of fold 0 (see ``labelled.fold``) are left out. The class prior is
-    the share of toxic documents among all labelled ones of the other folds."""
+    Both are drawn from the rows of ``labels``, the second ones without regard to
+    their label, so that the class prior, the share of toxic documents among all
+    labelled ones, holds for them. Documents of fold 0 (see ``labelled.fold``) are
+    left out. Texts are taken up to ``labelled.SAMPLE_BYTES`` for either kind."""
     seen = labels.where((fold(F.col("doc_id"), folds) != 0) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     toxic, known = seen.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     positive = fetch_texts(docs, sample_ids(seen.where("toxic = 1").select("doc_id").distinct(), most_positive))
-    others = docs.where(fold(F.col("doc_id"), folds) != 0).select("doc_id")
-    unlabelled = fetch_texts(docs, sample_ids(others, most_unlabelled, seed=12))
+    unlabelled = fetch_texts(docs, sample_ids(seen.select("doc_id").distinct(), most_unlabelled, seed=12))
     prior = min(max(toxic / max(known, 1), 0.001), 0.9)
     return fit(positive["text"].tolist(), unlabelled["text"].tolist(), prior)
 

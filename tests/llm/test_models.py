@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowtally.llm import neighbours
-from flowtally.llm.labelled import fold
+from flowtally.llm.labelled import fetch_texts, fold
 from flowtally.llm.language import identify_languages, train_languages
 from flowtally.llm.neighbours import nearest
 from flowtally.llm.quality import score_quality, train_quality
@@ -93,3 +93,12 @@ def test_search_in_many_blocks_and_parts(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "ROWS_IN_BLOCK", 70)
     monkeypatch.setattr(neighbours, "QUERIES_IN_PART", 15)
     assert found() == whole and len(whole) == 120
+
+
+def test_training_texts_are_bounded(spark):
+    rows = [(1, "a" * 900), (2, "b" * 90), (3, None), (4, "c" * 5), (5, "not asked for")] + [(6, f"copy {i}") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = spark.createDataFrame([(i, 1.0) for i in (1, 2, 3, 4)], "doc_id long, quality double")
+    assert fetch_texts(docs, ids)["text"].tolist() == ["a" * 900, "b" * 90, "", "c" * 5]
+    assert fetch_texts(docs, ids, most_bytes=100)["text"].tolist() == ["b" * 90, "", "c" * 5]
+    assert len(fetch_texts(docs, spark.createDataFrame([(6,)], "doc_id long"))) == 1
