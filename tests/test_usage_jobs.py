@@ -153,3 +153,13 @@ def test_longest_prefix_equals_brute_force(spark):
     _, got = spark_rows(longest_prefix(df, entries, "number", "day", "operator"))
     assert len(got) == len(asked)
     assert {(n, d): o for d, n, o in [(r[1], r[0], r[2]) for r in got]} == {(n, d): holder(n, d) for n, d in asked}
+
+
+def test_a_prefix_lookup_makes_no_copies_of_its_rows(spark):
+    df = spark.createDataFrame([("13600000001", dt.date(2026, 10, 5))], "number string, day date")
+    plan = [("13", dt.date(2026, 1, 1), None, "A"), ("136", dt.date(2026, 1, 1), None, "B")]
+    entries = spark.createDataFrame(plan, "prefix string, valid_from date, valid_to date, operator string")
+    held = longest_prefix(df, entries, "number", "day", "operator")
+    text = held._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in text and "Aggregate" not in text
+    assert [r.operator for r in held.collect()] == ["B"]
