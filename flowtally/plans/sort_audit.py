@@ -1,12 +1,15 @@
 """Check a finished sort output against the lines it was made from.
 
-Written lines are matched with the right lines by their text. Whether a line stands too
-early is told from sort keys, so the right output is never written or numbered.
+Right and written lines are grouped once by their text; only texts written more than once
+are looked up again. Whether a line stands too early is told from the sort key that its
+text holds, so the right output is never written or numbered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.operators.parsing import parse_flows
@@ -34,6 +37,15 @@ def out_of_order(lines: DataFrame, key: str = "key", place: str = "line_no", blo
     return ordered.where(low).select(*lines.columns)
 
 
+def _place(line: str) -> Column:
+    """A right line's place in the report order as a value that compares: ~total falls as the total grows."""
+    fields = F.split(line, "\t")
+    return F.struct(
+        F.bitwise_not(fields[3].try_cast("long")).alias("weight"), fields[0].alias("phone"),
+        fields[1].try_cast("long").alias("up_flow"),
+    )
+
+
 def audit_sort(spark: SparkSession, source: str | DataFrame, output: str) -> DataFrame:
     """One row per fault of the sorted text at ``output``: ``fault, value, line_no``.
 
@@ -45,23 +57,29 @@ def audit_sort(spark: SparkSession, source: str | DataFrame, output: str) -> Dat
     * ``missing``: a right line that was not written (``line_no`` is null).
 
     A line can have several faults. An output without faults gives no rows."""
-    records = with_total(parse_flows(as_lines(spark, source), on_error="drop").distinct())
-    # the report order as a value that compares: ~total falls as the total grows
-    place = F.struct(F.bitwise_not("total_flow").alias("a"), F.col("phone").alias("b"), F.col("up_flow").alias("c"))
-    right = format_lines(records).select("value", place.alias("key"))
+    records = with_total(parse_flows(as_lines(spark, source), on_error="drop"))
     written = read_numbered_lines(spark, output).select("value", F.col("pos").alias("line_no"))
-    firsts = written.groupBy("value").agg(F.min("line_no").alias("first_no"))
-    compared = cut_lineage(right.join(firsts, "value", "left"))
-    missing = compared.where("first_no is null").select(
-        F.lit("missing").alias("fault"), "value", F.lit(None).cast("long").alias("line_no")
+    right = format_lines(records).select("value", F.lit(None).cast("long").alias("line_no"))
+    texts = cut_lineage(right.unionByName(written).groupBy("value").agg(
+        F.max(F.col("line_no").isNull()).alias("expected"),
+        F.min("line_no").alias("first_no"),
+        F.count("line_no").alias("n_written"),
+    ))
+    once = texts.where("n_written = 1").select("value", F.col("first_no").alias("line_no"), "expected", "first_no")
+    often = texts.where("n_written > 1").select("value", "expected", "first_no")
+    often = cut_lineage(written.join(often, "value")).select(*once.columns)
+    placed = once.unionByName(often)
+    early = out_of_order(placed.where("expected").select(_place("value").alias("key"), "line_no"))
+    early = early.select(
+        F.col("key.phone").alias("phone"), F.col("key.up_flow").alias("up_flow"),
+        (F.bitwise_not("key.weight") - F.col("key.up_flow")).alias("down_flow"),
+        F.bitwise_not("key.weight").alias("total_flow"), "line_no",
     )
-    placed = cut_lineage(written.join(compared.where("first_no is not null"), "value", "left"))
-    expected = placed.where("key is not null")
     faults = {
-        "unexpected": placed.where("key is null"),
-        "repeated": expected.where("line_no > first_no"),
-        "misplaced": out_of_order(expected),
+        "missing": texts.where("n_written = 0").select("value", F.col("first_no").alias("line_no")),
+        "unexpected": placed.where("not expected"),
+        "repeated": often.where("expected and line_no > first_no"),
+        "misplaced": format_lines(early),
     }
-    for fault, lines in faults.items():
-        missing = missing.unionByName(lines.select(F.lit(fault).alias("fault"), "value", "line_no"))
-    return missing
+    found = [lines.select(F.lit(fault).alias("fault"), "value", "line_no") for fault, lines in faults.items()]
+    return reduce(DataFrame.unionByName, found)

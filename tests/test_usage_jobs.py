@@ -163,3 +163,18 @@ def test_a_prefix_lookup_makes_no_copies_of_its_rows(spark):
     text = held._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in text and "Aggregate" not in text
     assert [r.operator for r in held.collect()] == ["B"]
+
+
+def test_an_audit_stores_each_text_once_and_repeats_only(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([(f"13{i}\t{i}\t0",) for i in range(10, 30)], "value string")
+    right = [f"13{i}\t{i}\t0\t{i}" for i in range(29, 9, -1)]
+    write_lines(spark.createDataFrame([(v,) for v in [right[0], *right]], "value string").coalesce(1), str(tmp_path / "out"))
+    stored = []
+
+    def counted(df):
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr("flowtally.plans.sort_audit.cut_lineage", counted)
+    assert [tuple(r) for r in audit_sort(spark, lines, str(tmp_path / "out")).collect()] == [("repeated", right[0], 2)]
+    assert sum(stored) == 20 + 2
