@@ -115,3 +115,15 @@ def test_a_file_much_older_than_the_newest_counts(spark, tmp_path, paths):
     deliver(landing, {"old.txt": "136\t1\t2\n"}, 1_700_000_000 - 30 * 86_400)
     S.phone_totals_stream(spark, landing, chk, out).awaitTermination()
     assert [r.n_lines for r in S.latest_rows(spark, out, ["phone"]).collect()] == [2]
+
+
+def test_lines_without_places_are_read_by_spark_alone(spark, tmp_path, paths):
+    chk, out = paths
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up lines with a byte-order mark and all three endings
+    (landing / "a.txt").write_bytes(b"\xef\xbb\xbf136\t1\t2\r\n136\t1\t2\r137\t1\t1\n136\t1\t2")
+    assert "MapInArrow" not in S.landing_values(spark, str(landing))._jdf.queryExecution().analyzed().toString()
+    S.phone_totals_stream(spark, str(landing), chk, out).awaitTermination()
+    got = {r.phone: r.n_lines for r in S.latest_rows(spark, out, ["phone"]).collect()}
+    assert got == {"136": 3, "137": 1}
