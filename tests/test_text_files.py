@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from flowtally.sources import text as T
 from flowtally.sources.text import (
     read_lines,
     read_lines_with_offsets,
@@ -170,3 +171,12 @@ def test_single_file_keeps_the_order_after_a_shuffle(spark, tmp_path):
     write_lines(lines, str(tmp_path / "out"), single_file=True)
     (file,) = (tmp_path / "out").glob("part-*")
     assert file.read_text().split() == [str(i) for i in range(4999, -1, -1)]
+
+
+def test_a_file_is_named_once_and_not_for_each_line(spark, tmp_path):
+    (tmp_path / "a b.txt").write_text("x\ny\n")
+    files = spark.read.format("text").option("wholetext", "true").load(str(tmp_path)).select(*T.whole_file_columns())
+    lines = T.lines_from_whole_files(files, str(tmp_path))
+    above, _, below = lines._jdf.queryExecution().optimizedPlan().toString().partition("MapInArrow")
+    assert "regexp_replace" not in above and "regexp_replace" in below
+    assert [(r.src_path, r.line_offset) for r in lines.collect()] == [("/a b.txt", 0), ("/a b.txt", 2)]
