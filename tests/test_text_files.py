@@ -173,6 +173,27 @@ def test_single_file_keeps_the_order_after_a_shuffle(spark, tmp_path):
     assert file.read_text().split() == [str(i) for i in range(4999, -1, -1)]
 
 
+def test_no_task_takes_all_lines_of_a_single_file(spark, tmp_path):
+    lines = spark.range(5000, numPartitions=6).select(F.col("id").cast("string").alias("value"))
+    spark.sparkContext.setJobGroup("one-file", "writes one file")
+    try:
+        write_lines(lines, str(tmp_path / "a b"), single_file=True, lines_per_file=300)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (file,) = (tmp_path / "a b").glob("part-*")
+    assert file.read_text().split() == [str(i) for i in range(5000)]
+    assert [f.name for f in tmp_path.iterdir()] == ["a b"]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("one-file") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and min(tracker.getStageInfo(s).numTasks for s in stages) >= 6
+
+
+def test_a_single_file_may_be_empty(spark, tmp_path):
+    write_lines(spark.createDataFrame([], "value string"), str(tmp_path / "out"), single_file=True)
+    (file,) = (tmp_path / "out").glob("part-*")
+    assert file.read_text() == ""
+
+
 def test_a_file_is_named_once_and_not_for_each_line(spark, tmp_path):
     (tmp_path / "a b.txt").write_text("x\ny\n")
     files = spark.read.format("text").option("wholetext", "true").load(str(tmp_path)).select(*T.whole_file_columns())
