@@ -127,3 +127,15 @@ def test_lines_without_places_are_read_by_spark_alone(spark, tmp_path, paths):
     S.phone_totals_stream(spark, str(landing), chk, out).awaitTermination()
     got = {r.phone: r.n_lines for r in S.latest_rows(spark, out, ["phone"]).collect()}
     assert got == {"136": 3, "137": 1}
+
+
+def test_many_landed_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    deliver(landing, {f"dt=1/{i}.txt": "13600000001\t1\t2\n" for i in range(90)}, 1_700_000_000)  # made up
+    query = S.area_totals_stream(spark, landing, str(tmp_path / "chk"), str(tmp_path / "out"))
+    query.awaitTermination()
+    assert [r.n_lines for r in S.latest_rows(spark, str(tmp_path / "out"), ["area"]).collect()] == [90]
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
