@@ -23,7 +23,7 @@ from flowtally.operators.parsing import labelled_once
 from flowtally.plans.daily_usage import day_in, with_sums
 from flowtally.plans.deliveries import produced_day
 from flowtally.plans.flow_table import delivery_of, file_names
-from flowtally.sources.storage import list_names, path_exists
+from flowtally.sources.storage import cut_lineage, list_names, path_exists
 from flowtally.streaming.jobs import LINE_KEY, landing_lines, start
 
 DELIVERY_COLUMNS = "delivery string, src_path string, file_mtime timestamp_ntz, day date, batch_id long"
@@ -45,19 +45,24 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, *split: str) -> None
     numbered.write.mode("append").partitionBy(*split, "batch_id").parquet(path)
 
 
-def first_copies(lines: DataFrame, state: str, batch_id: int) -> DataFrame:
-    """The files of a batch whose delivery had not arrived before, first copies only.
+def landed_files(lines: DataFrame) -> DataFrame:
+    """The files of a batch, ``src_path, file_mtime, day``, fixed for several uses."""
+    files = lines.groupBy("src_path").agg(F.max("file_mtime").alias("file_mtime"))
+    return cut_lineage(files.withColumn("day", produced_day()))
 
-    Remembers their deliveries under ``state``. Returns ``src_path`` for a join."""
-    spark = lines.sparkSession
-    arrived = lines.groupBy("day", delivery_of("src_path").alias("delivery")).agg(
+
+def first_copies(files: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """Those of a batch's ``files`` whose delivery had not arrived before, first copies only.
+
+    Remembers their deliveries under ``state``. Returns ``src_path, day`` for a join."""
+    arrived = files.groupBy("day", delivery_of("src_path").alias("delivery")).agg(
         F.min(F.struct("file_mtime", "src_path")).alias("file")
     ).select("delivery", "file.src_path", "file.file_mtime", "day")
-    days = [row.day for row in lines.select("day").distinct().collect()]  # calendar days, so few
-    seen = read_state(spark, state, DELIVERY_COLUMNS).where(day_in(days) & (F.col("batch_id") < batch_id))
-    new = arrived.join(seen.select("delivery"), "delivery", "left_anti")
+    days = [row.day for row in files.select("day").distinct().collect()]  # calendar days, so few
+    seen = read_state(files.sparkSession, state, DELIVERY_COLUMNS).where(day_in(days) & (F.col("batch_id") < batch_id))
+    new = file_names(arrived.join(seen.select("delivery"), "delivery", "left_anti"), arrived.columns)
     append_batch(new, state, batch_id, "day")
-    return file_names(new, ["src_path"])
+    return new.select("src_path", "day")
 
 
 def _closed(spark: SparkSession, output: str, batch_id: int) -> list[dt.date]:
@@ -89,15 +94,15 @@ def _close_days(checkpoint: str, output: str):
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         """Count the batch's files, set late lines aside and publish the days that are over."""
         spark = batch.sparkSession
-        lines = labelled_once(batch, keep=[*LINE_KEY, "file_mtime"]).drop("value").withColumn("day", produced_day())
-        lines = lines.persist()
+        lines = labelled_once(batch, keep=[*LINE_KEY, "file_mtime"]).drop("value").persist()
         try:
-            latest = lines.agg(F.max("file_mtime")).first()[0]
+            landed = landed_files(lines)
+            latest = landed.agg(F.max("file_mtime")).first()[0]
             if latest is None:
                 return
             closed = _closed(spark, output, batch_id)
-            files = first_copies(lines, f"{checkpoint}/deliveries", batch_id)
-            valid = lines.where("reason is null").join(files, "src_path", "left_semi")
+            files = first_copies(landed, f"{checkpoint}/deliveries", batch_id)
+            valid = lines.where("reason is null").join(files, "src_path")
             on_time = F.col("file_mtime") < F.date_add("day", 1).cast("timestamp_ntz")
             on_time = F.coalesce(on_time, F.lit(False)) & ~day_in(closed)
             late = valid.where(~on_time).select(*LINE_KEY, "day", "phone", "up_flow", "down_flow")

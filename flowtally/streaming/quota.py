@@ -1,9 +1,9 @@
 """Alert once when a subscriber's traffic of a month reaches the data limit, as files land.
 
 Files are taken in the order in which they landed; the first copy of a delivery counts.
-Within a batch, running sums are taken per file first. Only one small row per subscriber
+Within a batch, traffic is added up per file first. Only one small row per subscriber
 and file then goes into the sums over files, so a subscriber with very many lines is
-spread over tasks, and lines are looked at again only in the file that reaches the limit.
+spread over tasks. Lines are put in order only in files in which the limit may be reached.
 
 The stream's checkpoint folder holds Spark's own progress (``stream``), the deliveries
 seen, and the traffic of each batch per subscriber and month. Every ``FULL_EVERY`` batches
@@ -21,9 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.numbers import subscriber_number
 from flowtally.operators.parsing import labelled_once
-from flowtally.plans.deliveries import produced_day
 from flowtally.sources.storage import cut_lineage
-from flowtally.streaming.days import append_batch, first_copies, read_state
+from flowtally.streaming.days import append_batch, first_copies, landed_files, read_state
 from flowtally.streaming.jobs import LINE_KEY, landing_lines, start
 
 KEY = ["number", "month"]
@@ -52,37 +51,41 @@ def _decides(low: Column, high: Column, limit: int) -> Column:
 
 
 def _file_sums(lines: DataFrame, earlier: DataFrame, limit: int) -> DataFrame:
-    """One row per subscriber, month and file, with the traffic ``before`` the file and
-    whether the month's sum is decided in it (``hit``) or was in an earlier batch (``reached``)."""
+    """One row per subscriber, month and file, with the traffic ``before`` the file, whether
+    the limit was ``reached`` in an earlier batch, and whether it ``may`` be in this file."""
+    zero = F.lit(0).cast(SUM)
     files = lines.groupBy(*KEY, "src_path").agg(
         F.max("file_mtime").alias("file_mtime"),
         F.sum("flow").cast(SUM).alias("flow"),
-        F.min("so_far").alias("low"),
-        F.max("so_far").alias("high"),
+        # no running sum in the file lies outside these two
+        F.sum(F.least("flow", F.lit(0))).cast(SUM).alias("low"),
+        F.sum(F.greatest("flow", F.lit(0))).cast(SUM).alias("high"),
     )
     previous = Window.partitionBy(*KEY).orderBy("file_mtime", "src_path").rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast(SUM)
     before = F.coalesce("before", zero) + F.coalesce(F.sum("flow").over(previous), zero)
     found = files.join(earlier, KEY, "left").withColumns({
         "before": before.cast(SUM), "reached": F.coalesce("reached", F.lit(False)),
     })
-    hit = ~F.col("reached") & _decides(F.col("before") + F.col("low"), F.col("before") + F.col("high"), limit)
-    return found.withColumn("hit", hit)
+    # a sum that decides before the file was decided by an earlier line
+    open_before = ~F.col("reached") & ~_decides(F.col("before"), F.col("before"), limit)
+    within = _decides(F.col("before") + F.col("low"), F.col("before") + F.col("high"), limit)
+    return found.withColumn("may", open_before & within)
 
 
 def _alerts(lines: DataFrame, files: DataFrame, limit: int) -> DataFrame:
-    """The first line of each subscriber and month whose sum reaches the limit."""
-    first = files.where("hit").groupBy(*KEY).agg(
-        F.min(F.struct("file_mtime", "src_path", "before")).alias("file")
-    ).select(*KEY, "file.src_path", "file.before")
-    total = F.col("before") + F.col("so_far")
-    reached = lines.join(first, [*KEY, "src_path"]).withColumn("total", total).where(_decides(total, total, limit))
-    line = reached.groupBy(*KEY, "src_path").agg(F.min(F.struct("line_offset", "total")).alias("line"))
+    """The first line of each subscriber and month whose sum reaches the limit.
+
+    Only lines of files in which that may happen are put in order."""
+    near = lines.drop("file_mtime").join(files.where("may").select(*KEY, "src_path", "file_mtime", "before"), [*KEY, "src_path"])
+    in_file = Window.partitionBy(*KEY, "src_path").orderBy("line_offset").rowsBetween(Window.unboundedPreceding, 0)
+    total = (F.col("before") + F.sum("flow").over(in_file)).cast(SUM)
+    reached = near.withColumn("total", total).where(_decides(F.col("total"), F.col("total"), limit))
+    line = reached.groupBy(*KEY).agg(F.min(F.struct("file_mtime", *LINE_KEY, "total")).alias("line"))
     total = F.col("line.total")
     fits = total.between(F.lit(LEAST).cast(SUM), F.lit(MOST).cast(SUM))
     failure = F.raise_error(F.concat(F.lit("monthly traffic outside 64 bits: "), "number")).cast("long")
     return line.select(
-        *KEY, "src_path", "line.line_offset", F.when(fits, total.cast("long")).otherwise(failure).alias("total_flow")
+        *KEY, "line.src_path", "line.line_offset", F.when(fits, total.cast("long")).otherwise(failure).alias("total_flow")
     )
 
 
@@ -90,25 +93,27 @@ def _watch(checkpoint: str, output: str, limit: int):
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         """Add up the batch's traffic and publish the alerts that its lines bring."""
         spark = batch.sparkSession
-        labelled = labelled_once(batch, keep=[*LINE_KEY, "file_mtime"]).drop("value").withColumn("day", produced_day())
-        labelled = labelled.persist()
+        labelled = labelled_once(batch, keep=[*LINE_KEY, "file_mtime"]).select(
+            *LINE_KEY, "file_mtime", subscriber_number("phone").alias("number"), "up_flow", "down_flow", "reason"
+        ).persist()
         try:
-            used = first_copies(labelled, f"{checkpoint}/deliveries", batch_id)
-            valid = labelled.where("reason is null and day is not null").join(used, "src_path", "left_semi")
-            lines = valid.select(
-                *LINE_KEY, "file_mtime", subscriber_number("phone").alias("number"),
-                F.trunc("day", "month").alias("month"),
-                (F.col("up_flow").cast("decimal(20,0)") + F.col("down_flow").cast("decimal(20,0)")).alias("flow"),
-            )
-            months = [row.month for row in lines.select("month").distinct().collect()]
+            used = first_copies(landed_files(labelled), f"{checkpoint}/deliveries", batch_id)
+            used = used.where("day is not null").select("src_path", F.trunc("day", "month").alias("month"))
+            months = [row.month for row in used.select("month").distinct().collect()]
             if not months:
                 return
-            in_file = Window.partitionBy(*KEY, "src_path").orderBy("line_offset").rowsBetween(Window.unboundedPreceding, 0)
-            lines = lines.withColumn("so_far", F.sum("flow").over(in_file).cast(SUM))
+            flow = F.col("up_flow").cast("decimal(20,0)") + F.col("down_flow").cast("decimal(20,0)")
+            lines = labelled.where("reason is null").join(used, "src_path").select(
+                *LINE_KEY, "file_mtime", *KEY, flow.alias("flow")
+            )
             earlier = _earlier_sums(spark, f"{checkpoint}/sums", months, batch_id)
             files = cut_lineage(_file_sums(lines, earlier, limit))
-            append_batch(_alerts(lines, files, limit), output, batch_id, "month")
-            sums = files.select(*KEY, "flow", (F.col("reached") | F.col("hit")).alias("reached"))
+            alerts = cut_lineage(_alerts(lines, files, limit))
+            append_batch(alerts, output, batch_id, "month")
+            hits = alerts.select(*KEY, F.lit(True).alias("hit"))
+            sums = files.join(hits, KEY, "left").select(
+                *KEY, "flow", (F.col("reached") | F.coalesce("hit", F.lit(False))).alias("reached")
+            )
             whole = batch_id % FULL_EVERY == 0
             if whole:
                 sums = sums.unionByName(earlier.withColumnRenamed("before", "flow"))

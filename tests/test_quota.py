@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from flowtally.streaming import quota
@@ -45,3 +47,14 @@ def test_sums_outside_64_bits_before_the_alert_fail(spark, tmp_path):
     files = [{"dt=2026-10-01/a.txt": f"13600000001\t{-(2**63)}\t-1\n"}]
     with pytest.raises(Exception, match="outside 64 bits"):
         run(spark, files, tmp_path, None, False)
+
+
+def test_lines_are_put_in_order_only_where_the_limit_may_be_reached(spark):
+    month, landed = dt.date(2026, 10, 1), dt.datetime(2026, 10, 2)
+    # made-up traffic of one subscriber in three files
+    rows = [("1", month, name, landed, flow) for name, flow in [("a", 60), ("b", 70), ("b", -20), ("c", 500)]]
+    lines = spark.createDataFrame(rows, "number string, month date, src_path string, file_mtime timestamp_ntz, flow long")
+    lines = lines.withColumn("flow", lines.flow.cast("decimal(21,0)"))
+    earlier = spark.createDataFrame([], "number string, month date, before decimal(38,0), reached boolean")
+    files = quota._file_sums(lines, earlier, 100).where("may").collect()
+    assert [(f.src_path, f.before) for f in files] == [("b", 60)]
