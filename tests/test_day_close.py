@@ -49,3 +49,10 @@ def test_days_close_once_whatever_the_batches(spark, tmp_path, batches):
     assert {(str(r[0]), *r[1:]) for r in rows} == DAYS and len(rows) == len(DAYS)
     late = D.late_lines(spark, out).collect()
     assert {(r.src_path, r.phone) for r in late} == LATE and len(late) == len(LATE)
+
+
+def test_days_are_worked_out_for_files_and_not_for_lines(spark):
+    landed = dt.datetime(2026, 10, 1, 8)
+    rows = [(name, landed) for name in ["/dt=2026-10-01/a.txt"] * 3 + ["/no-day.txt"] * 2]  # made-up files
+    files = D.landed_files(spark.createDataFrame(rows, "src_path string, file_mtime timestamp_ntz"))
+    assert sorted(files.collect()) == [("/dt=2026-10-01/a.txt", landed, dt.date(2026, 10, 1)), ("/no-day.txt", landed, None)]
