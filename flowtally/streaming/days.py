@@ -4,6 +4,7 @@ Files are taken in the order in which they landed. The first copy of a delivery
 later copies are ignored. A file is on time if it landed before the end of its produced
 day; its valid lines count for that day. Valid lines of other files go to a late output.
 Once a file shows that a day is over, the day's totals are published and never change.
+All this is settled for whole files, so only lines that are counted or set aside are read.
 
 The stream's checkpoint folder holds Spark's own progress (``stream``), the deliveries
 seen and the sums per phone of every batch, both split by day, so that a batch reads the
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.operators.parsing import labelled_once
+from flowtally.operators.parsing import parse_flows
 from flowtally.plans.daily_usage import day_in, with_sums
 from flowtally.plans.deliveries import produced_day
 from flowtally.plans.flow_table import delivery_of, file_names
 from flowtally.sources.storage import cut_lineage, list_names, path_exists
-from flowtally.streaming.jobs import LINE_KEY, landing_lines, start
+from flowtally.sources.text import cut_files
+from flowtally.streaming.jobs import LINE_KEY, RECORD, landing_files, start
 
 DELIVERY_COLUMNS = "delivery string, src_path string, file_mtime timestamp_ntz, day date, batch_id long"
 SUM_COLUMNS = "phone string, n_lines long, up_flow long, down_flow long, day date, batch_id long"
@@ -46,7 +48,7 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, *split: str) -> None
 
 
 def landed_files(lines: DataFrame) -> DataFrame:
-    """The files of a batch, ``src_path, file_mtime, day``, fixed for several uses."""
+    """The files of a batch of lines or files, ``src_path, file_mtime, day``, fixed for several uses."""
     files = lines.groupBy("src_path").agg(F.max("file_mtime").alias("file_mtime"))
     return cut_lineage(files.withColumn("day", produced_day()))
 
@@ -70,18 +72,23 @@ def _closed(spark: SparkSession, output: str, batch_id: int) -> list[dt.date]:
     return [row.day for row in published.select("day").distinct().collect()]  # one row per calendar day
 
 
-def _publish(spark: SparkSession, checkpoint: str, output: str, days: list[dt.date], batch_id: int) -> None:
-    """Sum up ``days`` over all batches so far and append them to the published days."""
-    if not days:
-        return
-    sums = read_state(spark, f"{checkpoint}/sums", SUM_COLUMNS).where(day_in(days)).distinct()
-    phones = with_sums(sums, ["day", "phone"], F.col("n_lines"))
-    totals = phones.groupBy("day").agg(
+def day_totals(sums: DataFrame) -> DataFrame:
+    """One row per day from the sums per phone of all batches, of which some may be there twice."""
+    # rows that are alike and rows of one phone lie together, so they move once for both steps
+    together = sums.repartition("day", "phone").distinct()
+    return with_sums(together, ["day", "phone"], F.col("n_lines")).groupBy("day").agg(
         F.count("*").alias("n_phones"),
         F.sum("n_lines").alias("n_lines"),
         F.sum("up_flow").alias("up_flow"),
         F.sum("down_flow").alias("down_flow"),
     )
+
+
+def _publish(spark: SparkSession, checkpoint: str, output: str, days: list[dt.date], batch_id: int) -> None:
+    """Sum up ``days`` over all batches so far and append them to the published days."""
+    if not days:
+        return
+    totals = day_totals(read_state(spark, f"{checkpoint}/sums", SUM_COLUMNS).where(day_in(days)))
     append_batch(totals.withColumn("total_flow", F.col("up_flow") + F.col("down_flow")), f"{output}/days", batch_id)
 
 
@@ -94,24 +101,20 @@ def _close_days(checkpoint: str, output: str):
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         """Count the batch's files, set late lines aside and publish the days that are over."""
         spark = batch.sparkSession
-        lines = labelled_once(batch, keep=[*LINE_KEY, "file_mtime"]).drop("value").persist()
-        try:
-            landed = landed_files(lines)
-            latest = landed.agg(F.max("file_mtime")).first()[0]
-            if latest is None:
-                return
-            closed = _closed(spark, output, batch_id)
-            files = first_copies(landed, f"{checkpoint}/deliveries", batch_id)
-            valid = lines.where("reason is null").join(files, "src_path")
-            on_time = F.col("file_mtime") < F.date_add("day", 1).cast("timestamp_ntz")
-            on_time = F.coalesce(on_time, F.lit(False)) & ~day_in(closed)
-            late = valid.where(~on_time).select(*LINE_KEY, "day", "phone", "up_flow", "down_flow")
-            append_batch(late, f"{output}/late", batch_id)
-            append_batch(with_sums(valid.where(on_time), ["day", "phone"], F.lit(1)), f"{checkpoint}/sums", batch_id, "day")
-            over = [day for day in _open_days(spark, checkpoint, closed) if day < latest.date()]
-            _publish(spark, checkpoint, output, over, batch_id)
-        finally:
-            lines.unpersist()
+        landed = landed_files(batch)
+        latest = landed.agg(F.max("file_mtime")).first()[0]
+        if latest is None:
+            return
+        closed = _closed(spark, output, batch_id)
+        files = batch.join(first_copies(landed, f"{checkpoint}/deliveries", batch_id), "src_path")
+        on_time = F.col("file_mtime") < F.date_add("day", 1).cast("timestamp_ntz")
+        on_time = F.coalesce(on_time, F.lit(False)) & ~day_in(closed)
+        late = parse_flows(cut_files(files.where(~on_time)), on_error="drop", keep=[*LINE_KEY, "day"])
+        append_batch(late.select(*LINE_KEY, "day", *RECORD), f"{output}/late", batch_id)
+        counted = parse_flows(cut_files(files.where(on_time).select("day", "_content")), on_error="drop", keep=["day"])
+        append_batch(with_sums(counted, ["day", "phone"], F.lit(1)), f"{checkpoint}/sums", batch_id, "day")
+        over = [day for day in _open_days(spark, checkpoint, closed) if day < latest.date()]
+        _publish(spark, checkpoint, output, over, batch_id)
 
     return take_batch
 
@@ -126,8 +129,8 @@ def day_close_stream(
     Read them with ``closed_days``, and with ``late_lines`` the valid lines that came too
     late for their day or have none. A file that was on time but is read only after its
     day was published is late too. ``close_remaining_days`` ends the input."""
-    lines = landing_lines(spark, landing, max_files_per_trigger, options)
-    return start(lines.writeStream.foreachBatch(_close_days(checkpoint, output)), f"{checkpoint}/stream", trigger)
+    files = landing_files(spark, landing, max_files_per_trigger, options)
+    return start(files.writeStream.foreachBatch(_close_days(checkpoint, output)), f"{checkpoint}/stream", trigger)
 
 
 def close_remaining_days(spark: SparkSession, checkpoint: str, output: str) -> None:

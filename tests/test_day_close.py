@@ -6,6 +6,7 @@ import datetime as dt
 import time
 
 import pytest
+from pyspark.sql import DataFrame
 
 from flowtally.streaming import days as D
 from tests.test_streaming import deliver
@@ -56,3 +57,22 @@ def test_days_are_worked_out_for_files_and_not_for_lines(spark):
     rows = [(name, landed) for name in ["/dt=2026-10-01/a.txt"] * 3 + ["/no-day.txt"] * 2]  # made-up files
     files = D.landed_files(spark.createDataFrame(rows, "src_path string, file_mtime timestamp_ntz"))
     assert sorted(files.collect()) == [("/dt=2026-10-01/a.txt", landed, dt.date(2026, 10, 1)), ("/no-day.txt", landed, None)]
+
+
+def test_a_batch_of_files_is_not_cached_line_by_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("the lines of a batch are cached"))
+    landing, chk, out = (str(tmp_path / n) for n in ("landing", "chk", "out"))
+    deliver(landing, FILES[9] | {"empty.txt": ""}, START + 9 * HOUR)
+    D.day_close_stream(spark, landing, chk, out).awaitTermination()
+    D.close_remaining_days(spark, chk, out)
+    assert [tuple(r)[1:] for r in D.closed_days(spark, out).collect()] == [(2, 2, 102, 102, 204)]
+
+
+def test_sums_move_once_to_become_totals(spark):
+    day = dt.date(2026, 10, 1)
+    # made-up sums; the first batch was repeated
+    rows = [("136", 1, 2, 3, day, 0), ("136", 1, 2, 3, day, 0), ("136", 1, 2, 3, day, 1), ("137", 4, 5, 6, day, 1)]
+    totals = D.day_totals(spark.createDataFrame(rows, D.SUM_COLUMNS))
+    assert totals.collect() == [(day, 2, 6, 9, 12)]
+    plan = totals._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange hashpartitioning(day#") == 2  # by day and phone, then by day
