@@ -22,6 +22,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,18 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class WordIds(dict):
+    """Ids of words, as bytes; ``learn`` gives those of a word that is looked up for the first time."""
+
+    def __init__(self, learn: Callable[[str], bytes], end: bytes):
+        super().__init__({None: end})  # stands for the end of a text
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.learn(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
@@ -144,7 +157,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.characters = byte_characters()
         self.end = np.array([end_id], "<u4").tobytes()
-        self.seen: dict[str, bytes] = {}
+        self.seen = WordIds(self._learn, self.end)
         self.before: dict[str, bytes] = {}  # the last generation, from which words in use are taken over
 
     @staticmethod
@@ -156,16 +169,13 @@ class WordEncoder:
             kept = sys._word_encoder = key, WordEncoder(tokenizer_json, end_id)
         return kept[1]
 
-    def _learn(self, words: list[str]) -> None:
-        others = []
-        for word in words:
-            if LATIN.fullmatch(word):
-                text = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
-                self.seen[word] = array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
-            else:
-                others.append(word)
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.seen[word] = array("I", found.ids).tobytes()
+    def _learn(self, word: str) -> bytes:
+        if word in self.before:
+            return self.before[word]
+        if LATIN.fullmatch(word):
+            text = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+            return array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
+        return array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
 
     def _parts(self, text: str) -> list[str]:
         if "\u03a3" not in text and "\u0130" not in text:  # capitals whose lower case depends on the library
@@ -173,15 +183,10 @@ class WordEncoder:
         return WORD_END.sub(" ", text).replace("\n", " ").split(" ")
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [self._parts(t) for t in texts]
-        wanted = set().union(*parts)
         if len(self.seen) > self.CACHED:
-            self.before, self.seen = self.seen, {}
-        new = wanted.difference(self.seen)
-        known = new.intersection(self.before)
-        self.seen.update((w, self.before[w]) for w in known)
-        self._learn(list(new - known))
-        return [np.frombuffer(b"".join(map(self.seen.__getitem__, words)) + self.end, "<u4") for words in parts]
+            self.before, self.seen = self.seen, WordIds(self._learn, self.end)
+        # one pass over the words of a text both finds their ids and encodes the new ones
+        return [np.frombuffer(b"".join(itemgetter(*self._parts(t), None)(self.seen)), "<u4") for t in texts]
 
 
 def write_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1) -> list[tuple[str, int]]:

@@ -283,3 +283,10 @@ def test_blocks_move_hardly_more_than_the_fewest_bytes():
 def test_resharding_an_empty_table(spark, empty, tmp_path):
     empty.write.parquet(str(tmp_path / "old"))
     assert reshard(spark, str(tmp_path / "old"), 4, str(tmp_path / "new")).count() == 0
+
+
+def test_a_word_is_encoded_once_when_it_is_first_looked_up():
+    learned = []
+    words = id_planes.WordIds(lambda word: learned.append(word) or word.encode(), b"end")
+    assert [words[w] for w in ["a", "b", "a", None]] == [b"a", b"b", b"a", b"end"]
+    assert learned == ["a", "b"]
